@@ -1,0 +1,44 @@
+"""Mergeable frequent-items summary (Misra-Gries), computed per task.
+
+A task keeps at most 2k counters. When a new item finds them all taken, it is
+added, the (k+1)-th largest count d is subtracted from every counter and the
+counters left at zero or below are dropped, so at most k remain. Every such
+step removes d from at least k+1 counters, hence a counter underestimates its
+item's count by at most n / (k+1). Summing the per-task summaries keeps that
+bound over the whole input: N / (k+1). The work per item is O(log k)
+amortised and the memory O(k), whatever the input size.
+"""
+
+from __future__ import annotations
+
+import heapq
+
+import pyarrow as pa
+
+
+class FrequentItems:
+    def __init__(self, k: int):
+        self.k = k
+        self.counts: dict = {}
+
+    def add(self, v) -> None:
+        counts = self.counts
+        c = counts.get(v)
+        if c is not None:
+            counts[v] = c + 1
+            return
+        counts[v] = 1
+        if len(counts) > 2 * self.k:
+            d = heapq.nlargest(self.k + 1, counts.values())[-1]
+            self.counts = {x: n - d for x, n in counts.items() if n > d}
+
+
+def summary_batches(batches, column: str, k: int, schema: pa.Schema):
+    """Arrow batches of one text column to the task's frequent-items summary."""
+    s = FrequentItems(k)
+    for b in batches:
+        for v in b.column(column).to_pylist():
+            if v is not None:
+                s.add(v)
+    yield pa.RecordBatch.from_pydict(
+        {"item": list(s.counts.keys()), "count": list(s.counts.values())}, schema=schema)

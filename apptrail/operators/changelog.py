@@ -118,16 +118,15 @@ def install_milestones(kept: DataFrame) -> DataFrame:
                 .where(F.col("rn") <= 2)
                 .where(F.col("date_ts").isNotNull()))
     m = F.struct("date_ts", "link_seq", "entry_seq", C.installs_bucket("installs").alias("bucket"))
-    agg = last_two.groupBy(*K).agg(F.min(m).alias("p"), F.max(m).alias("l"))
+    agg = last_two.groupBy(*K).agg(F.min(m).alias("p"), F.max(m).alias("l"), F.count(F.lit(1)).alias("n"))
     return agg.select(
         *K,
         F.col("p.date_ts").alias("previous_date"),
         F.col("p.bucket").alias("previous_installs"),
         F.col("l.date_ts").alias("latest_date"),
         F.col("l.bucket").alias("latest_installs"),
-        # previous and latest are different rows (not a single milestone copied)
-        (F.struct("p.link_seq", "p.entry_seq") != F.struct("l.link_seq", "l.entry_seq")
-         ).alias("two_milestones"),
+        # previous and latest are two rows (not a single milestone copied)
+        (F.col("n") == 2).alias("two_milestones"),
     )
 
 

@@ -1,0 +1,46 @@
+"""Per-app state of the streaming install-milestone job (runs on executors).
+
+The state of an app K holds, per page (link_seq), whether the page has shown a
+text that is no date, and the page's last two install rows in chronological
+order. The last two install rows of K are among the union of its pages' last
+two, so this bounded state is enough to recompute K's milestones exactly
+whenever rows arrive, in any order and in any number of pieces, and to drop a
+page entirely when a bad date for it arrives later.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+
+NAT = None
+
+
+def _key(r):
+    # chronological order: dated before undated, then date, link_seq, entry_seq
+    return (r[0] is None, r[0] if r[0] is not None else 0, r[1], r[2])
+
+
+def update_milestones(key, frames, state):
+    pages = json.loads(state.get[0]) if state.exists else {}
+    for pdf in frames:
+        for row in pdf.itertuples(index=False):
+            p = pages.setdefault(str(row.link_seq), {"bad": False, "top": []})
+            if bool(row.bad):
+                p["bad"] = True
+            if row.installs is not None and not (isinstance(row.installs, float) and pd.isna(row.installs)):
+                d = None if pd.isna(row.date_ts) else int(pd.Timestamp(row.date_ts).value // 1000)
+                p["top"].append([d, int(row.link_seq), int(row.entry_seq), row.installs])
+                p["top"] = sorted(p["top"], key=_key)[-2:]
+    state.update((json.dumps(pages),))
+    rows = [r for p in pages.values() if not p["bad"] for r in p["top"]]
+    last_two = sorted(rows, key=_key)[-2:]
+    dated = [r for r in last_two if r[0] is not None]
+    out = {"batch_id": [key[0]], "app_name": [key[1]], "present": [bool(dated)],
+           "previous_date": [None], "previous_installs": [None], "latest_date": [None], "latest_installs": [None]}
+    if dated:
+        prev, last = dated[0], dated[-1]
+        out.update(previous_date=[pd.Timestamp(prev[0] * 1000)], previous_installs=[prev[3].replace("installs", "")],
+                   latest_date=[pd.Timestamp(last[0] * 1000)], latest_installs=[last[3].replace("installs", "")])
+    yield pd.DataFrame(out)
