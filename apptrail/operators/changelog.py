@@ -17,7 +17,7 @@ Scale notes
 * The per-app summary is joined back to the rows with a plain left join; the
   adaptive planner broadcasts it when its measured size is small and
   otherwise splits the skewed partitions of the row side.
-* Bad pages are a small set: they are found by a filter and `distinct`
+* Bad pages are a small set: they are found by a per-page `bool_or`
   (partial aggregation) and removed with a left anti join.
 """
 
@@ -59,8 +59,14 @@ def with_parsed_dates(entries: DataFrame) -> DataFrame:
 
 
 def bad_pages(parsed: DataFrame) -> DataFrame:
-    """Distinct pages holding at least one row whose date or status is no date."""
-    return parsed.where(F.col("bad")).select(*PAGE).distinct()
+    """Pages holding at least one row whose date or status is no date.
+
+    A per-page `bool_or` (combined on the map side) computes the flag once per
+    row; a plain filter would be pushed into the scan with the date parsing
+    copied into the predicate.
+    """
+    return (parsed.groupBy(*PAGE).agg(F.bool_or("bad").alias("any_bad"))
+            .where(F.col("any_bad")).drop("any_bad"))
 
 
 def parse_changelog_dates(entries: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ def with_items(df: DataFrame) -> DataFrame:
 
 
 def explode_series_items(df: DataFrame, keys: list[str]) -> DataFrame:
-    d = with_items(df).where("ok")
-    return (d.select(*keys, F.posexplode("items").alias("item_seq", "it"))
+    d = with_items(df)
+    return (d.select(*keys, F.posexplode(F.when(F.col("ok"), F.col("items"))).alias("item_seq", "it"))
             .select(*keys, "it.point_seq", "item_seq", "it.kind", "it.text_value", "it.num_value", "it.annotation"))
 
 
@@ -147,11 +147,15 @@ def carry_forward(items: DataFrame, keys: list[str]) -> DataFrame:
 
 def series_rows(df: DataFrame, keys: list[str], parse_dates: bool) -> DataFrame:
     """Carried-forward rows of every loadable payload (raw date text kept)."""
-    d = with_rejection(df, parse_dates).where(F.col("reason").isNull())
+    d = with_rejection(df, parse_dates)
     # Copies of one payload share the window partition; they carry the same
     # values item for item, so interleaving them does not change any row.
     d = d.withColumn("row_id", F.xxhash64("payload"))
-    ex = (d.select(*keys, "row_id", F.posexplode("items").alias("item_seq", "it"))
+    # Rejected payloads explode to nothing. Folding the rejection into the
+    # generator instead of a filter keeps the optimizer from copying the whole
+    # decode into a pushed-down predicate.
+    loadable = F.when(F.col("reason").isNull(), F.col("items"))
+    ex = (d.select(*keys, "row_id", F.posexplode(loadable).alias("item_seq", "it"))
           .select(*keys, "row_id", "item_seq", "it.*"))
     return carry_forward(ex, keys)
 
