@@ -21,6 +21,7 @@ from apptrail.operators import changelog as CL
 from apptrail.operators import components as CO
 from apptrail.operators import discovery as D
 from apptrail.operators import extract as X
+from apptrail.operators import forecast as FC
 from apptrail.operators import loads as L
 from apptrail.operators import ratings as R
 from apptrail.operators.partitioning import spread
@@ -253,6 +254,11 @@ def upsert_rating_history(spark: SparkSession, root: str, run_ts: str = DEFAULT_
     return sinks.read_current(spark, path)
 
 
+def forecast_rating_trend(spark: SparkSession, root: str, horizon: int = 4) -> DataFrame:
+    """Rating forecast `horizon` weeks after each app's latest rated week."""
+    return FC.forecast_rating_trend(_loads(spark, root), _kept(spark, root), horizon)
+
+
 # --- seeds, snapshots and pages ---------------------------------------------
 
 def filter_enabled_seeds(spark: SparkSession, root: str) -> DataFrame:
