@@ -14,6 +14,8 @@ Scale notes
   the map side), and the last two install rows come from a `row_number() <= 2`
   filter that Spark turns into a map-side `WindowGroupLimit`, so at most two
   rows per app and map task cross the shuffle.
+* Positions within an app (`sort_changelog`, `install_history`) use a
+  range-partitioned numbering instead of a window over the app.
 * The per-app summary is joined back to the rows with a plain left join; the
   adaptive planner broadcasts it when its measured size is small and
   otherwise splits the skewed partitions of the row side.
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from apptrail import DEFAULT_RUN_TS
 from apptrail.functions import columns as C
+from apptrail.operators.ranking import balanced_row_number
 
 K = ["batch_id", "app_name"]
 PAGE = ["batch_id", "app_name", "link_seq"]
@@ -162,20 +165,31 @@ def download_history(kept: DataFrame, run_ts) -> DataFrame:
 
 
 def sort_changelog(kept: DataFrame) -> DataFrame:
-    """Position of every kept row in its app's chronological order (1, 2, ...)."""
-    w = Window.partitionBy(*K).orderBy(*_chrono_asc())
-    return kept.select(*K, "link_seq", "entry_seq", "date_ts", F.row_number().over(w).cast("bigint").alias("pos"))
+    """Position of every kept row in its app's chronological order (1, 2, ...).
+
+    Positions come from a range-partitioned numbering, so an app holding a
+    large share of the rows is spread over many tasks.
+    """
+    rows = kept.select(*K, "link_seq", "entry_seq", "date_ts")
+    return balanced_row_number(rows, K, _chrono_asc(), "pos").select(
+        *K, "link_seq", "entry_seq", "date_ts", "pos")
 
 
 def install_history(kept: DataFrame) -> DataFrame:
     """Every dated install row with its numeric floor and the days since the
-    app's previous dated install row."""
+    app's previous dated install row.
+
+    Rows are numbered per app with the balanced numbering, and the previous
+    row is found by an equi-join on (app, number - 1), which spreads a hot
+    app's rows over all tasks.
+    """
     ev = (kept.where(F.col("installs").isNotNull() & F.col("date_ts").isNotNull())
           .select(*K, "link_seq", "entry_seq", F.col("date_ts").alias("date"),
                   C.strip(C.installs_bucket("installs")).alias("bucket")))
-    w = Window.partitionBy(*K).orderBy("date", "link_seq", "entry_seq")
-    return (ev.withColumn("installs_floor", C.digits_floor("bucket"))
-            .withColumn("prev_date", F.lag("date").over(w))
+    ranked = balanced_row_number(ev, K, [F.col("date").asc(), F.col("link_seq").asc(), F.col("entry_seq").asc()], "n")
+    prev = ranked.select(*K, (F.col("n") + 1).alias("n"), F.col("date").alias("prev_date"))
+    return (ranked.join(prev, [*K, "n"], "left")
+            .withColumn("installs_floor", C.digits_floor("bucket"))
             .withColumn("days_since_prev", C.whole_days("prev_date", "date"))
             .select(*K, "link_seq", "entry_seq", "date", "bucket", "installs_floor", "prev_date",
                     "days_since_prev"))
