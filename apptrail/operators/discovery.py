@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from apptrail import DEFAULT_BASE_URL
 from apptrail.functions import columns as C
-from apptrail.operators.extract import parse_listings
+from apptrail.operators.extract import is_listing_page, parse_listings
 
 
 def filter_enabled_seeds(seeds: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def listing_seeds(seeds: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
 def seed_links(seeds: DataFrame, snapshots: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
     """One row per enabled seed and app link of its current listing page."""
     ls = listing_seeds(seeds, base)
-    pages = current_snapshots(snapshots, ls.select(F.col("listing_url").alias("url")))
+    pages = current_snapshots(snapshots.where(is_listing_page()), ls.select(F.col("listing_url").alias("url")))
     parsed = parse_listings(pages).select(F.col("requested_url").alias("listing_url"), "links")
     return (ls.join(parsed, "listing_url")
             .select("batch_id", F.posexplode("links").alias("link_seq", "l"))

@@ -81,7 +81,8 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     Returns the paths of the download_history, rating_history and rejected tables.
     """
     links = seed_links(seeds, snapshots, base)
-    pages = current_snapshots(snapshots, links.select(F.col("app_url").alias("url")))
+    pages = current_snapshots(snapshots.where(F.col("requested_url").contains("/app/")),
+                              links.select(F.col("app_url").alias("url")))
     checked = page_reason(parse_details(pages)).drop("series", "points", "items")
 
     parsed_path = _run_folder(spark, "parsed-pages")
