@@ -113,9 +113,16 @@ def digits_floor(text) -> Column:
     return F.nullif(d, F.lit("")).try_cast("bigint")
 
 
-def extract_category(release_description) -> Column:
+def extract_category(release_description, whole_words: bool = False) -> Column:
     """Category between the first 'in' and the line's last 'for', stripped of
-    the characters a, p, _, c, t, e, g, o, r, y (spaces kept)."""
+    the characters a, p, _, c, t, e, g, o, r, y (spaces kept).
+
+    With `whole_words`, 'in' and 'for' must be whole words and the result is
+    stripped of white space instead ('Version 1.0 in Tools for Free' gives
+    'Tools'); NULL without a match.
+    """
+    if whole_words:
+        return strip(first_group(release_description, r"(?d)\bin\b(.*)\bfor\b"))
     raw = first_group(release_description, "(?d)in(.*)for")
     return F.btrim(raw, F.lit("app_category"))
 

@@ -102,8 +102,11 @@ def _chrono_desc() -> list[Column]:
     return [F.col("date_ts").desc_nulls_first(), F.col("link_seq").desc(), F.col("entry_seq").desc()]
 
 
-def first_release(kept: DataFrame) -> DataFrame:
-    """Per app, its chronologically first version row taken as the release."""
+def first_release(kept: DataFrame, whole_word_category: bool = False) -> DataFrame:
+    """Per app, its chronologically first version row taken as the release.
+
+    `whole_word_category` reads the category with word boundaries and trims it.
+    """
     first = (kept.where(F.col("update").isNotNull())
              .groupBy(*K)
              .agg(F.min(F.struct(F.col("date_ts").isNull().alias("undated"), "date_ts", "link_seq",
@@ -112,7 +115,7 @@ def first_release(kept: DataFrame) -> DataFrame:
         *K,
         F.col("r.date_ts").alias("release_date"),
         F.col("r.description").alias("release_description"),
-        C.extract_category("r.description").alias("app_category"),
+        C.extract_category("r.description", whole_word_category).alias("app_category"),
         F.year("r.date_ts").alias("release_year"),
     )
 
@@ -143,20 +146,20 @@ SUMMARY_COLUMNS = ["release_date", "release_description", "latest_date", "latest
                    "previous_date", "previous_installs", "inserted_at", "app_category", "release_year"]
 
 
-def app_summary(kept: DataFrame, run_ts) -> DataFrame:
+def app_summary(kept: DataFrame, run_ts, whole_word_category: bool = False) -> DataFrame:
     """One row per app with a version row: release, category, year and the
     last two install milestones, stamped with the run time."""
-    rel = first_release(kept)
+    rel = first_release(kept, whole_word_category)
     ms = install_milestones(kept).drop("two_milestones")
     return (rel.join(ms, K, "left")
             .withColumn("inserted_at", ts_literal(run_ts))
             .select(*K, *SUMMARY_COLUMNS))
 
 
-def download_history(kept: DataFrame, run_ts) -> DataFrame:
+def download_history(kept: DataFrame, run_ts, whole_word_category: bool = False) -> DataFrame:
     """Every kept changelog row with its app's summary (NULL where the app has
     no version row); the row count equals the kept input rows."""
-    summary = app_summary(kept, run_ts)
+    summary = app_summary(kept, run_ts, whole_word_category)
     rows = kept.select(*K, "link_seq", "entry_seq", F.col("date_ts").alias("date"),
                        F.col("status_ts").alias("status"), "description", "installs", "update")
     return rows.join(summary, K, "left").select(

@@ -75,15 +75,21 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out: str,
-               run_ts: str = DEFAULT_RUN_TS, base: str = DEFAULT_BASE_URL) -> dict[str, str]:
+               run_ts: str = DEFAULT_RUN_TS, base: str = DEFAULT_BASE_URL,
+               require_main_content: bool = False, whole_word_category: bool = False) -> dict[str, str]:
     """Run the whole pipeline for one run time and append to the tables in `out`.
 
+    Pages without the info-tile container are parsed anyway unless
+    `require_main_content` is set, which rejects them (for a refetch).
     Returns the paths of the download_history, rating_history and rejected tables.
     """
     links = seed_links(seeds, snapshots, base)
     pages = current_snapshots(snapshots.where(F.col("requested_url").contains("/app/")),
                               links.select(F.col("app_url").alias("url")))
     checked = page_reason(parse_details(pages)).drop("series", "points", "items")
+    if require_main_content:
+        checked = checked.withColumn("reason", F.coalesce(
+            "reason", F.when(~F.col("has_main_content"), F.lit("info-tile container missing"))))
 
     parsed_path = _run_folder(spark, "parsed-pages")
     checked.write.parquet(parsed_path)
@@ -93,7 +99,7 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     good = linked.where(F.col("reason").isNull())
 
     changelog = changelog_items(good, PAGE).drop("change_type")
-    history = CL.download_history(CL.kept_changelog(changelog), run_ts)
+    history = CL.download_history(CL.kept_changelog(changelog), run_ts, whole_word_category)
     tiles_long = A.pivot_info_tiles(tile_rows(good, PAGE))
     stars_long = A.pivot_star_votes(block_rows(good, PAGE))
     wide = sinks.declare_timestamps(download_history_wide(history, tiles_long, stars_long),

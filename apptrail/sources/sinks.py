@@ -103,3 +103,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def union_by_name(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of history frames by column name; a column missing from a
+    frame (a tile key another input has) is NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

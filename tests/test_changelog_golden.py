@@ -123,3 +123,14 @@ def test_plan_sends_at_most_two_install_rows_per_app_and_task(sf001, spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text and "Partial" in text
     assert "BatchEvalPython" not in text
+
+
+def test_whole_word_category_option(spark):
+    from apptrail.sources.tables import SCHEMAS as S
+    rows = [(1, "g", 0, 0, "Jan 1, 2020", "Jan 1, 2020", "Version 1.0 in Tools for Free"),
+            (1, "h", 0, 0, "Jan 1, 2020", "Jan 1, 2020", "Version 2.0 minor fix for login")]
+    df = spark.createDataFrame(rows, S["changelog_entries"])
+    plain = {r.app_name: r.app_category for r in CL.first_release(CL.kept_changelog(df)).collect()}
+    strict = {r.app_name: r.app_category for r in CL.first_release(CL.kept_changelog(df), True).collect()}
+    assert plain == {"g": " Tools ", "h": " fix "}
+    assert strict == {"g": "Tools", "h": None}

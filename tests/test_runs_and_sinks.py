@@ -102,3 +102,22 @@ def test_upsert_job_commits_a_version(spark, sf0001):
     b = jobs.upsert_rating_history(spark, sf0001, RUN_TS, table=t)
     assert a.count() == b.count() > 0
     assert os.path.exists(os.path.join(t, sinks.POINTER))
+
+
+def test_union_by_name_fills_missing_columns(spark):
+    a = spark.createDataFrame([(1, "4.5")], "batch_id long, avg_rating string")
+    b = spark.createDataFrame([(2, "Free")], "batch_id long, price string")
+    u = sinks.union_by_name(a, b)
+    assert u.count() == 2 and set(u.columns) == {"batch_id", "avg_rating", "price"}
+    assert u.where("batch_id = 2").first().avg_rating is None
+
+
+def test_require_main_content_rejects_pages_without_tiles(spark, sf001):
+    seeds = read_table(spark, sf001, "developer_list")
+    snaps = read_table(spark, sf001, "page_snapshots")
+    loose = P.run_report(spark, P.scrape_run(spark, seeds, snaps, fresh(), RUN_TS))
+    strict_paths = P.scrape_run(spark, seeds, snaps, fresh(), RUN_TS, require_main_content=True)
+    strict = sinks.read_appended(spark, strict_paths["rejected"])
+    assert strict.where("reason = 'info-tile container missing'").count() > 0
+    total = lambda df, c: df.agg(F.sum(c)).first()[0]
+    assert total(P.run_report(spark, strict_paths), "download_history_rows") < total(loose, "download_history_rows")
