@@ -24,7 +24,7 @@ from apptrail.operators import extract as X
 from apptrail.operators import forecast as FC
 from apptrail.operators import loads as L
 from apptrail.operators import ratings as R
-from apptrail.operators.partitioning import spread
+from apptrail.operators.partitioning import ROW_KEYS, spread
 from apptrail.plans import run as P
 from apptrail.session import checkpoint_dir
 from apptrail.sources import sinks
@@ -34,7 +34,7 @@ PAGE = ["batch_id", "app_name", "link_seq"]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spread(_read(spark, root, name))
+    return spread(_read(spark, root, name), ROW_KEYS.get(name))
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:

@@ -4,16 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Columns that tell the rows of each input table apart; hashing on them
+# spreads even a hot app's rows evenly.
+ROW_KEYS = {
+    "developer_list": ["batch_id"],
+    "page_snapshots": ["snapshot_id"],
+    "changelog_entries": ["batch_id", "app_name", "link_seq", "entry_seq"],
+    "info_tiles": ["batch_id", "app_name", "link_seq", "tile_seq"],
+    "star_rows": ["batch_id", "app_name", "link_seq", "block_seq"],
+    "series_payloads": ["batch_id", "app_name", "link_seq"],
+    "rating_loads": ["app_name", "inserted_at", "rating_history_date"],
+}
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over more tasks when a scan yields fewer partitions
+
+def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Spread the rows over more tasks when a scan yields fewer partitions
     than the cluster has cores (small or unsplittable files).
 
-    Large inputs already scan as many partitions and pass through unchanged,
-    so no extra shuffle is added at scale.
+    With row keys the rows are hash partitioned on them (deterministic, no
+    sort needed); otherwise round-robin. Large inputs already scan as many
+    partitions and pass through unchanged, so no shuffle is added at scale.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
