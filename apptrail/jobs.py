@@ -207,8 +207,14 @@ def rating_points_last_row(spark: SparkSession, root: str, run_ts: str = DEFAULT
 
 # --- rating loads -----------------------------------------------------------
 
-def dedupe_rating_loads(spark: SparkSession, root: str) -> DataFrame:
-    return L.dedupe_rating_loads(_loads(spark, root))
+def dedupe_rating_loads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each app's latest load without exact repeats; with `out`, the cleaned
+    table is also committed there as a new version."""
+    d = L.dedupe_rating_loads(_loads(spark, root))
+    if out is None:
+        return d
+    sinks.replace_table(d, out)
+    return sinks.read_current(spark, out)
 
 
 def latest_rating_per_app(spark: SparkSession, root: str) -> DataFrame:
@@ -344,6 +350,14 @@ def scrape_run(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, out
     return P.run_report(spark, paths)
 
 
+def load_histories(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS,
+                   out: str | None = None) -> DataFrame:
+    """Append both history tables from the extracted tables; rows per batch."""
+    paths = P.load_histories(spark, _entries(spark, root), _payloads(spark, root),
+                             _out(spark, "histories", out), run_ts)
+    return P.run_report(spark, paths)
+
+
 def resume_scrape_run(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS,
                       out: str | None = None) -> DataFrame:
     """Load (or finish loading) every enabled batch exactly once; rows per batch."""

@@ -125,6 +125,25 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     return paths
 
 
+def load_histories(spark: SparkSession, entries: DataFrame, payloads: DataFrame, out: str,
+                   run_ts: str = DEFAULT_RUN_TS) -> dict[str, str]:
+    """Append the download and rating history built from the extracted tables,
+    both stamped with the same run time, and list what was left out.
+
+    The tables have no key, so loading again appends again.
+    """
+    history = CL.download_history(CL.kept_changelog(entries), run_ts)
+    ratings = R.rating_history(payloads, PAGE, run_ts).drop("point_seq")
+    left_out = (CL.rejected_changelog_pages(entries).withColumn("table", F.lit("download_history"))
+                .unionByName(R.rejected_payloads(payloads, PAGE).withColumn("table", F.lit("rating_history")))
+                .withColumn("inserted_at", CL.ts_literal(run_ts)))
+    paths = {name: f"{out}/{name}" for name in ("download_history", "rating_history", "rejected")}
+    sinks.append_table(sinks.declare_timestamps(history, sinks.DOWNLOAD_HISTORY_TIMESTAMPS), paths["download_history"])
+    sinks.append_table(sinks.declare_timestamps(ratings, sinks.RATING_HISTORY_TIMESTAMPS), paths["rating_history"])
+    sinks.append_table(left_out, paths["rejected"])
+    return paths
+
+
 def run_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Rows per batch in each table of a run."""
     counts = [sinks.read_appended(spark, p).groupBy("batch_id").agg(F.count(F.lit(1)).alias(f"{name}_rows"))

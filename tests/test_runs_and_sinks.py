@@ -121,3 +121,19 @@ def test_require_main_content_rejects_pages_without_tiles(spark, sf001):
     assert strict.where("reason = 'info-tile container missing'").count() > 0
     total = lambda df, c: df.agg(F.sum(c)).first()[0]
     assert total(P.run_report(spark, strict_paths), "download_history_rows") < total(loose, "download_history_rows")
+
+
+def test_load_histories_appends_and_lists_left_out(spark, sf001):
+    out = fresh()
+    e = read_table(spark, sf001, "changelog_entries")
+    p = read_table(spark, sf001, "series_payloads")
+    paths = P.load_histories(spark, e, p, out, RUN_TS)
+    dh = sinks.read_appended(spark, paths["download_history"])
+    rh = sinks.read_appended(spark, paths["rating_history"])
+    rej = sinks.read_appended(spark, paths["rejected"])
+    assert dh.count() == CL.download_history(CL.kept_changelog(e), RUN_TS).count()
+    assert rh.count() == R.rating_history(p, K, RUN_TS).count()
+    assert rej.where("table = 'download_history'").count() == CL.rejected_changelog_pages(e).count() > 0
+    assert rej.where("table = 'rating_history'").count() > 0
+    assert {r.inserted_at for r in rh.select("inserted_at").distinct().collect()} == \
+           {r.inserted_at for r in dh.where("inserted_at IS NOT NULL").select("inserted_at").distinct().collect()}
