@@ -33,11 +33,14 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    Only when the setting is unset (a local session) a fresh folder is created
-    and recorded in the session, so every later call sees the same one.
+    Only a local session without the setting gets a fresh folder of its own
+    (recorded in the session, so every later call sees the same one); on a
+    cluster the setting must name a folder every executor can reach.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         d = tempfile.mkdtemp(prefix="apptrail-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
