@@ -8,10 +8,12 @@ load and its changelog:
 * `versions`: version entries of the app in the last `horizon` weeks,
 * `installs`: install milestones in the same span.
 
-The label is the app's mean rating `horizon` weeks later. A linear model
-(Spark ML) learns the label from the features over every app at once, trained
-on weeks before a cut-off and scored on the weeks after it; the forecast
-applies it to each app's latest week. All joins are between per-(app, week)
+The label is the app's mean rating `horizon` weeks later. A regularised
+linear model (Spark ML) learns the change from the current rating to the
+label from the other features, over every app at once, so that without signal
+it falls back to "no change"; it is trained on weeks before a cut-off and
+scored on the weeks after it, and the forecast applies it to each app's
+latest week. All joins are between per-(app, week)
 aggregates, and the windows only span an app's weeks.
 """
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from apptrail.operators.loads import dedupe_rating_loads
 
-FEATURES = ["rating", "delta", "versions", "installs"]
+FEATURES = ["delta", "versions", "installs"]
 
 
 def weekly_features(loads: DataFrame, kept_changelog: DataFrame, horizon: int = 4) -> DataFrame:
@@ -56,10 +58,15 @@ def weekly_features(loads: DataFrame, kept_changelog: DataFrame, horizon: int =
                     "label"))
 
 
-def fit(train: DataFrame):
+def fit(train: DataFrame, reg: float = 0.1):
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                            LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)])
-    return pipe.fit(train.where(F.col("label").isNotNull()))
+                            LinearRegression(featuresCol="features", labelCol="change", regParam=reg)])
+    return pipe.fit(train.where(F.col("label").isNotNull()).withColumn("change", F.col("label") - F.col("rating")))
+
+
+def predict(model, feats: DataFrame) -> DataFrame:
+    """Features with `forecast`: the current rating plus the predicted change."""
+    return model.transform(feats).withColumn("forecast", F.col("rating") + F.col("prediction"))
 
 
 def split_by_time(feats: DataFrame, train_share: float = 0.8):
@@ -72,8 +79,8 @@ def holdout_errors(feats: DataFrame, train_share: float = 0.8) -> dict:
     """RMSE of the model and of the no-change forecast on the later weeks."""
     train, test = split_by_time(feats, train_share)
     model = fit(train)
-    scored = model.transform(test.where(F.col("label").isNotNull()))
-    e = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("model"),
+    scored = predict(model, test.where(F.col("label").isNotNull()))
+    e = scored.agg(F.sqrt(F.avg((F.col("forecast") - F.col("label")) ** 2)).alias("model"),
                    F.sqrt(F.avg((F.col("rating") - F.col("label")) ** 2)).alias("persistence"),
                    F.count(F.lit(1)).alias("n")).first()
     return {"model": e["model"], "persistence": e["persistence"], "n": e["n"]}
@@ -84,8 +91,8 @@ def forecast_rating_trend(loads: DataFrame, kept_changelog: DataFrame, horizon:
     feats = weekly_features(loads, kept_changelog, horizon)
     model = fit(feats)
     latest = feats.groupBy("app_name").agg(F.max("wk").alias("wk")).join(feats, ["app_name", "wk"])
-    return (model.transform(latest)
+    return (predict(model, latest)
             .select("app_name", F.col("week").cast("timestamp_ntz").alias("last_week"),
                     F.col("rating").alias("last_rating"),
                     (F.col("week") + F.expr(f"INTERVAL {7 * horizon} DAYS")).cast("timestamp_ntz").alias("forecast_week"),
-                    F.col("prediction").alias("forecast_rating")))
+                    F.col("forecast").alias("forecast_rating")))
