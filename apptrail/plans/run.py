@@ -63,10 +63,12 @@ def download_history_wide(history: DataFrame, tiles_long: DataFrame, stars_long:
     column set, one short string per distinct key.
     """
     attrs = A.page_attributes(tiles_long, stars_long)
-    tile_keys = sorted(r[0] for r in tiles_long.select("tile_key").distinct().collect())
-    star_keys = sorted((r[0] for r in stars_long.select("star_key").distinct().collect()),
-                       key=lambda k: int(k.split("_")[1]))
-    keys = [k for k in tile_keys if k not in star_keys] + star_keys
+    found = (tiles_long.select(F.col("tile_key").alias("k"), F.lit(False).alias("star"))
+             .unionByName(stars_long.select(F.col("star_key").alias("k"), F.lit(True).alias("star")))
+             .distinct().collect())
+    star_keys = sorted({r.k for r in found if r.star}, key=lambda k: int(k.split("_")[1]))
+    tile_keys = sorted({r.k for r in found if not r.star} - set(star_keys))
+    keys = tile_keys + star_keys
     return A.widen(history, attrs, keys)
 
 
