@@ -7,9 +7,9 @@
           -> rejected pages and seeds, with the reason
 
 Every app link of a developer is a page (batch_id, app_name, link_seq); an app
-linked twice is loaded twice, as the crawl did. The parsed pages are written
-once to the shared checkpoint folder (HTML dropped), which cuts the lineage
-and lets the three consumers read them without parsing again.
+linked twice is loaded twice, as the crawl did. The app links and the parsed
+pages are written once to the shared checkpoint folder (HTML dropped), which
+cuts the lineage and lets every consumer read them without parsing again.
 """
 
 from __future__ import annotations
@@ -85,7 +85,11 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     `require_main_content` is set, which rejects them (for a refetch).
     Returns the paths of the download_history, rating_history and rejected tables.
     """
-    links = seed_links(seeds, snapshots, base)
+    # The links and the parsed, linked pages are written once to the run's
+    # folder under the shared checkpoint folder; every later step reads them.
+    links_path = _run_folder(spark, "app-links")
+    seed_links(seeds, snapshots, base).write.parquet(links_path)
+    links = spark.read.parquet(links_path)
     pages = current_snapshots(snapshots.where(F.col("requested_url").contains("/app/")),
                               links.select(F.col("app_url").alias("url")))
     checked = page_reason(parse_details(pages)).drop("series", "points", "items")
@@ -94,10 +98,8 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
             "reason", F.when(~F.col("has_main_content"), F.lit("info-tile container missing"))))
 
     parsed_path = _run_folder(spark, "parsed-pages")
-    checked.write.parquet(parsed_path)
-    checked = spark.read.parquet(parsed_path)
-
-    linked = links.join(checked.withColumnRenamed("requested_url", "app_url"), "app_url")
+    links.join(checked.withColumnRenamed("requested_url", "app_url"), "app_url").write.parquet(parsed_path)
+    linked = spark.read.parquet(parsed_path)
     good = linked.where(F.col("reason").isNull())
 
     changelog = changelog_items(good, PAGE).drop("change_type")
