@@ -168,3 +168,24 @@ piv AS (
 SELECT batch_id, app_name, link_seq, CAST(sum(votes_n) AS BIGINT) AS total_votes,
        CASE WHEN sum(votes_n) <> 0 THEN sum(stars * votes_n) / sum(votes_n) END AS avg_stars
 FROM v WHERE votes_n IS NOT NULL AND stars BETWEEN 1 AND 5 GROUP BY ALL"""
+
+APP_TILE_PROFILE_SQL = _TILES_CTE + """,
+piv AS (
+  SELECT batch_id, app_name, link_seq, tile_key, arg_max(tile_value, tile_seq) AS tile_value FROM t GROUP BY ALL
+), wide AS (
+  SELECT batch_id, app_name, link_seq,
+         max(CASE WHEN tile_key = 'avg_rating' THEN tile_value END) AS avg_rating_text,
+         max(CASE WHEN tile_key = 'tile_installs' THEN tile_value END) AS installs,
+         max(CASE WHEN tile_key = 'app_size' THEN tile_value END) AS app_size,
+         max(CASE WHEN tile_key = 'category' THEN tile_value END) AS category,
+         max(CASE WHEN tile_key = 'price' THEN tile_value END) AS price
+  FROM piv GROUP BY ALL
+)
+SELECT batch_id, app_name, link_seq,
+  CASE WHEN regexp_matches(avg_rating_text, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+       THEN TRY_CAST(avg_rating_text AS DOUBLE) END AS avg_rating,
+  installs,
+  CASE WHEN suffix(app_size, 'MB') AND regexp_matches(app_size, '^[0-9]+(\\.[0-9]+)?')
+       THEN TRY_CAST(regexp_extract(app_size, '^([0-9]+(\\.[0-9]+)?)', 1) AS DOUBLE) END AS size_mb,
+  category, price
+FROM wide"""

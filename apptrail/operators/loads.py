@@ -163,3 +163,24 @@ g AS (
 )
 SELECT app_name, gap_start, gap_end, CAST(date_diff('day', gap_start, gap_end) AS INTEGER) AS gap_days
 FROM g WHERE gap_start IS NOT NULL AND date_diff('day', gap_start, gap_end) > 30"""
+
+def category_rating_leaderboard_sql(first_release_sql: str) -> str:
+    """Leaderboard SQL over a first-release statement and the rating loads."""
+    return _DEDUPED_CTE + """,
+v AS (SELECT * FROM d WHERE rating_moving_avg IS NOT NULL AND rating_history_date IS NOT NULL),
+md AS (SELECT app_name, max(rating_history_date) AS rating_history_date FROM v GROUP BY app_name),
+latest_rating AS (
+  SELECT v.app_name, max(v.rating_moving_avg) AS rating_moving_avg
+  FROM v JOIN md USING (app_name, rating_history_date) GROUP BY v.app_name
+),
+cats AS (SELECT DISTINCT app_name, app_category FROM (""" + first_release_sql + """) WHERE app_category IS NOT NULL)
+SELECT c.app_category, count(DISTINCT c.app_name) AS apps, avg(r.rating_moving_avg) AS avg_rating
+FROM cats c JOIN latest_rating r USING (app_name) GROUP BY c.app_category"""
+
+
+def _leaderboard_sql() -> str:
+    from apptrail.operators.changelog import FIRST_RELEASE_SQL
+    return category_rating_leaderboard_sql(FIRST_RELEASE_SQL)
+
+
+CATEGORY_RATING_LEADERBOARD_SQL = _leaderboard_sql()

@@ -31,6 +31,8 @@ CASES = {
     "star_pairs": attributes.STAR_PAIRS_SQL,
     "pivot_star_votes": attributes.PIVOT_STAR_VOTES_SQL,
     "star_vote_summary": attributes.STAR_VOTE_SUMMARY_SQL,
+    "app_tile_profile": attributes.APP_TILE_PROFILE_SQL,
+    "category_rating_leaderboard": loads.CATEGORY_RATING_LEADERBOARD_SQL,
     "dedupe_rating_loads": loads.DEDUPE_RATING_LOADS_SQL,
     "latest_rating_per_app": loads.LATEST_RATING_PER_APP_SQL,
     "rating_monthly": loads.RATING_MONTHLY_SQL,
