@@ -30,6 +30,9 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+_LOCAL_CHECKPOINT_DIRS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
@@ -37,11 +40,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     (recorded in the session, so every later call sees the same one); on a
     cluster the setting must name a folder every executor can reach.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_CHECKPOINT_DIRS.get(sc.applicationId)
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         d = tempfile.mkdtemp(prefix="apptrail-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        _LOCAL_CHECKPOINT_DIRS[sc.applicationId] = d
+        try:
+            spark.conf.set("spark.checkpoint.dir", d)
+        except Exception:
+            pass
     spark.sparkContext.setCheckpointDir(d)
     return d
