@@ -27,3 +27,13 @@ def test_single_row_groups_and_empty_input(spark):
     assert got == [("a", 1, 1, 1), ("b", 1, 2, 1)]
     empty = df.where("false")
     assert balanced_row_number(empty, ["g"], [F.col("s")], "pos").count() == 0
+
+
+def test_hot_group_is_spread_over_tasks(spark):
+    from apptrail.operators.ranking import _numbered
+    rows = [("hot", i % 97, i) for i in range(8000)] + [("cold", 0, 100_000 + i) for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, d int, s long")
+    keys = [F.col("g"), F.col("d"), F.col("s")]
+    numbered = _numbered(df.repartitionByRange(8, *keys).sortWithinPartitions(*keys), ["g"])
+    tasks = numbered.where("g = 'hot'").select("pid").distinct().count()
+    assert tasks >= 4
