@@ -11,8 +11,11 @@ from apptrail.llm import (
     benchmark_search,
     byte_pairs,
     entropy_model,
+    jaccard_join,
     language_network,
+    line_dedup,
     quality_rules,
+    suffix_levels,
     token_transducer,
     url_filter,
 )
@@ -69,3 +72,18 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token ids and decoded text of every document, as counts and digests."""
     return byte_pairs.encode_texts(read(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents whose three-word shingles agree to nine tenths."""
+    return jaccard_join.link_similar(read(spark, root, "documents"), words=3, percent=90)
+
+
+def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.without_repeated_lines(read(spark, root, "documents").select("doc_id", "text"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur elsewhere."""
+    return suffix_levels.remove_recurring(read(spark, root, "documents"))
