@@ -1,12 +1,8 @@
-"""Connected components of developer batches linked by shared app names.
-
-Nodes are batch ids; an app listed under several batches links them. Labels
-start as the batch's own id and each round every batch takes the smallest
-label among the batches it shares an app with (through a per-app minimum, so
-no pairs are ever generated). Rounds stop when no label changes; their number
-is bounded by the component diameter. Each round's labels are checkpointed
-to the shared checkpoint folder so the lineage stays short and a lost
-executor only recomputes one round.
+"""Connected components of any graph, and clusters of developer batches that share apps.
+
+A developer seeded under several sheet entries shows up as several batches with
+the same apps. Batches are vertices and a shared app connects them; every app's
+smallest batch stands for its group, so no pairs within an app are generated.
 """
 
 from __future__ import annotations
@@ -17,26 +13,45 @@ from pyspark.sql import functions as F
 from apptrail.session import checkpoint_dir
 
 
-def developer_app_components(entries: DataFrame, max_rounds: int = 100) -> DataFrame:
-    spark = entries.sparkSession
-    checkpoint_dir(spark)
-    member = entries.select("app_name", "batch_id").distinct().checkpoint()
-    labels = member.select("batch_id").distinct().withColumn("label", F.col("batch_id")).checkpoint()
-    for _ in range(max_rounds):
-        app_min = (member.join(labels, "batch_id")
-                   .groupBy("app_name").agg(F.min("label").alias("app_label")))
-        proposed = (member.join(app_min, "app_name")
-                    .groupBy("batch_id").agg(F.min("app_label").alias("new_label")))
-        new = (labels.join(proposed, "batch_id", "left")
-               .select("batch_id", F.least("label", F.coalesce("new_label", "label")).alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "batch_id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+def _nearest(edges: DataFrame) -> DataFrame:
+    """Each vertex `u` with the smallest of itself and its neighbours `v`."""
+    return edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, component_id) of every vertex of the edges (u, v): the smallest vertex reachable from it.
+
+    Vertices are repeatedly linked to the smallest vertex near them, in turns
+    among their larger and their smaller neighbours, which shortens every path
+    by about half a turn. It ends when every component is a star around its
+    smallest vertex, however long its paths were. Edges with a null are ignored.
+    """
+    checkpoint_dir(edges.sparkSession)
+    vertices = edges.where("u is not null and v is not null")
+    edges = vertices.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        near = _nearest(both).checkpoint()
+        larger = both.join(near, "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct().checkpoint()
+        near = _nearest(larger).checkpoint()
+        edges = (larger.join(near, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+                 .unionByName(near.select("u", F.col("least").alias("v"))).where("u != v").distinct().checkpoint())
+        now = tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first())
+        if now == state:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("batch_id", F.col("label").alias("component_id"), "size")
+        state = now
+    alone = vertices.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    return (alone.join(edges.withColumnRenamed("u", "id"), "id", "left")
+            .select("id", F.coalesce("v", "id").alias("component_id")))
+
+
+def developer_app_components(entries: DataFrame) -> DataFrame:
+    member = entries.select("app_name", "batch_id").distinct()
+    first = member.groupBy("app_name").agg(F.min("batch_id").alias("u"))
+    labels = connected_components(member.join(first, "app_name").select("u", F.col("batch_id").alias("v"))).checkpoint()
+    sizes = labels.groupBy("component_id").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component_id").select(F.col("id").alias("batch_id"), "component_id", "size")
 
 
 # Reference SQL (DuckDB): a recursive walk over batches sharing an app.
