@@ -1,14 +1,15 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are compared as sets of words. Each line's words are put in order of
-rarity, counted over the whole corpus. Two lines that are similar enough share a
-word among the first few in that order, so only these are joined on, and pairs
-that their sizes or the word's positions rule out are dropped before the word
-sets are compared. A line goes if any earlier line, by document and position,
+Lines are compared as sets of tokens, a token being a word with the next one (the
+last word stands alone): single words are shared by too many unrelated lines.
+Each line's tokens are put in order of rarity, counted over the whole corpus. Two
+lines that are similar enough share a token among the first few in that order, so
+only these are joined on, and pairs that their sizes or the token's positions
+rule out are dropped before the sets are compared. A line goes if any earlier line, by document and position,
 is similar enough; equal sets are joined as one.
 
 In a large family of near copies nearly all lines resemble its first one. Every
-line is therefore compared first with the earliest line of each shared word, and
+line is therefore compared first with the earliest line of each shared token, and
 only lines that none of these removes meet all other earlier ones.
 """
 
@@ -21,7 +22,7 @@ from apptrail.llm.tables import stored
 
 #: Least similarity in tenths.
 TENTHS = 8
-#: Words are counted in so many groups by their hash; a word ranks as its group.
+#: Tokens are counted in so many groups by their hash; a token ranks as its group.
 RARITY_GROUPS = 1 << 16
 WHITE_SPACE = r"[ \t-\r]+"
 
@@ -30,14 +31,19 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, WHITE_SPACE), "")
 
 
+def _tokens(words: Column) -> Column:
+    """Hash of each word with the next one."""
+    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+
+
 def _group(h: Column) -> Column:
     return F.shiftrightunsigned(h, 48).cast("int")
 
 
 def rarity_ranks(docs: DataFrame) -> Column:
-    """The rank of every group of words as a constant array, the rarest first."""
-    words = docs.select(F.explode(F.split("text", WHITE_SPACE)).alias("w"))
-    counts = {r.id: r.n for r in words.groupBy(_group(F.xxhash64("w")).alias("id")).agg(F.count("*").alias("n")).collect()}
+    """The rank of every group of tokens as a constant array, the rarest first."""
+    tokens = docs.select(F.split("text", WHITE_SPACE).alias("w")).select(F.explode(_tokens(F.col("w"))).alias("h"))
+    counts = {r.id: r.n for r in tokens.groupBy(_group(F.col("h")).alias("id")).agg(F.count("*").alias("n")).collect()}
     ranks = [0] * RARITY_GROUPS
     for rank, group in enumerate(sorted(range(RARITY_GROUPS), key=lambda g: (counts.get(g, 0), g))):
         ranks[group] = rank
@@ -45,10 +51,11 @@ def rarity_ranks(docs: DataFrame) -> Column:
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its place, set size, set fingerprint and first words in order of rarity."""
+    """Every line with a word: its place, set size, set fingerprint and first tokens in order of rarity."""
     ranks = rarity_ranks(docs)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "t"))
-    lines = lines.select("doc_id", "line", F.transform(_words(F.col("t")), lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") > 0)
+    lines = lines.select("doc_id", "line", _words(F.col("t")).alias("w")).where(F.size("w") > 0)
+    lines = lines.select("doc_id", "line", _tokens(F.col("w")).alias("h"))
     number = lambda h: F.shiftleft(F.get(ranks, _group(h)), 47).bitwiseOR(h.bitwiseAND(F.lit((1 << 47) - 1)))
     lines = lines.select("doc_id", "line", F.sort_array(F.transform(F.array_distinct("h"), number)).alias("s"))
     n = F.size("s")
@@ -57,7 +64,7 @@ def line_sets(docs: DataFrame) -> DataFrame:
 
 
 def _may_match(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
-    """Length filter and positional filter for two sets that share a word at these positions."""
+    """Length filter and positional filter for two sets that share a token at these positions."""
     return (10 * F.least(n, other_n) >= TENTHS * F.greatest(n, other_n)) & (
         (10 + TENTHS) * F.least(n - at, other_n - other_at) >= TENTHS * (n + other_n))
 
@@ -65,9 +72,9 @@ def _may_match(n: Column, at: Column, other_n: Column, other_at: Column) -> Colu
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Fingerprints `print` of the pairs (print, earlier) whose Jaccard similarity is high enough."""
     both = (pairs.distinct().join(sets, "print")
-            .join(sets.select(F.col("print").alias("earlier"), F.col("words").alias("others")), "earlier"))
-    common = F.size(F.array_intersect("words", "others"))
-    return both.where(10 * common >= TENTHS * (F.size("words") + F.size("others") - common)).select("print").distinct()
+            .join(sets.select(F.col("print").alias("earlier"), F.col("tokens").alias("others")), "earlier"))
+    common = F.size(F.array_intersect("tokens", "others"))
+    return both.where(10 * common >= TENTHS * (F.size("tokens") + F.size("others") - common)).select("print").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -75,23 +82,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(line_sets(docs))
     first = F.struct("doc_id", "line")
     sets = stored(lines.groupBy("print").agg(F.min(F.struct("doc_id", "line", "n", "rare")).alias("x")))
-    entries = sets.select("print", F.struct("x.doc_id", "x.line").alias("first"), "x.n", F.posexplode("x.rare").alias("at", "word"))
-    heads = entries.groupBy("word").agg(F.min(F.struct("first", "print", "n", "at")).alias("head"), F.count("*").alias("sharing"))
-    shared = stored(entries.join(stored(heads.where("sharing > 1")), "word"))
-    # The word sets of all lines that share a rare word with another.
+    entries = sets.select("print", F.struct("x.doc_id", "x.line").alias("first"), "x.n", F.posexplode("x.rare").alias("at", "token"))
+    heads = entries.groupBy("token").agg(F.min(F.struct("first", "print", "n", "at")).alias("head"), F.count("*").alias("sharing"))
+    shared = stored(entries.join(stored(heads.where("sharing > 1")), "token"))
+    # The sets of all lines that share a rare token with another.
     wanted = shared.select("print", "first.doc_id", "first.line").distinct().groupBy("doc_id").agg(
         F.collect_list(F.struct("line", "print")).alias("lines"))
     held = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("t"), F.explode("lines").alias("x"))
-    words = stored(held.select("x.print", F.array_distinct(F.transform(_words(F.get("t", F.col("x.line"))), lambda w: F.xxhash64(w))).alias("words")))
-    words = words.dropDuplicates(["print"])
+    held = held.select("x.print", _words(F.get("t", F.col("x.line"))).alias("w"))
+    tokens = stored(held.select("print", F.array_distinct(_tokens(F.col("w"))).alias("tokens"))).dropDuplicates(["print"])
 
     with_head = shared.where((F.col("print") != F.col("head.print")) & _may_match(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
-    matched = stored(_similar(with_head.select("print", F.col("head.print").alias("earlier")), words))
-    others = shared.where((F.col("sharing") > 2) & (F.col("print") != F.col("head.print"))).select("word", "print", "first", "n", "at")
+    matched = stored(_similar(with_head.select("print", F.col("head.print").alias("earlier")), tokens))
+    others = shared.where((F.col("sharing") > 2) & (F.col("print") != F.col("head.print"))).select("token", "print", "first", "n", "at")
     left = others.join(matched, "print", "leftanti").alias("a")
-    pairs = left.join(others.alias("b"), "word").where(
+    pairs = left.join(others.alias("b"), "token").where(
         (F.col("b.first") < F.col("a.first")) & _may_match(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at")))
-    more = stored(_similar(pairs.select("a.print", F.col("b.print").alias("earlier")), words))
+    more = stored(_similar(pairs.select("a.print", F.col("b.print").alias("earlier")), tokens))
     near = matched.unionByName(more).withColumn("near", F.lit(True))
     origin = sets.join(near, "print", "left").select(
         F.col("print"), F.struct("x.doc_id", "x.line").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))

@@ -9,7 +9,8 @@ def brute_force(rows):
     for i, text in sorted(rows, key=lambda r: r[0]):
         kept, n, removed = [], 0, 0
         for line in text.split("\n") if text is not None else []:
-            words = set(re.findall(r"[^\x20\x09-\x0D]+", line))
+            words = re.findall(r"[^\x20\x09-\x0D]+", line)
+            words = set(zip(words, [*words[1:], None], strict=False))
             again = bool(words) and any(10 * len(words & s) >= 8 * len(words | s) for s in seen)
             n, removed = n + bool(words), removed + again
             if words:
