@@ -1,7 +1,7 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are compared as sets of tokens, a token being a word with the next one (the
-last word stands alone): single words are shared by too many unrelated lines.
+Lines are compared as sets of tokens, a token being a word with the next four (or
+fewer at the end): single words are shared by too many unrelated lines.
 Each line's tokens are put in order of rarity, counted over the whole corpus. Two
 lines that are similar enough share a token among the first few in that order, so
 only these are joined on, and pairs that their sizes or the token's positions
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from apptrail.llm.tables import stored
 
-#: Least similarity in tenths.
-TENTHS = 8
+#: Words in a token, and least similarity in tenths.
+SHINGLE, TENTHS = 5, 8
 #: Tokens are counted in so many groups by their hash; a token ranks as its group.
 RARITY_GROUPS = 1 << 16
 WHITE_SPACE = r"[ \t-\r]+"
@@ -32,8 +32,8 @@ def _words(line: Column) -> Column:
 
 
 def _tokens(words: Column) -> Column:
-    """Hash of each word with the next one."""
-    return F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    """Hash of each word with the next ones."""
+    return F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, SHINGLE))))
 
 
 def _group(h: Column) -> Column:

@@ -10,7 +10,7 @@ def brute_force(rows):
         kept, n, removed = [], 0, 0
         for line in text.split("\n") if text is not None else []:
             words = re.findall(r"[^\x20\x09-\x0D]+", line)
-            words = set(zip(words, [*words[1:], None], strict=False))
+            words = {tuple(words[i:i + 5]) for i in range(len(words))}
             again = bool(words) and any(10 * len(words & s) >= 8 * len(words | s) for s in seen)
             n, removed = n + bool(words), removed + again
             if words:
