@@ -9,8 +9,8 @@ rule out are dropped before the sets are compared. A line goes if any earlier li
 is similar enough; equal sets are joined as one.
 
 In a large family of near copies nearly all lines resemble its first one. Every
-line is therefore compared first with the earliest line of each shared token, and
-only lines that none of these removes meet all other earlier ones.
+line is therefore compared first with the earliest line that shares a token with
+it, and only lines that this doesn't remove meet all other earlier ones.
 """
 
 from __future__ import annotations
@@ -93,8 +93,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     tokens = stored(held.select("print", F.array_distinct(_tokens(F.col("w"))).alias("tokens"))).dropDuplicates(["print"])
 
     with_head = shared.where((F.col("print") != F.col("head.print")) & _may_match(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
-    matched = stored(_similar(with_head.select("print", F.col("head.print").alias("earlier")), tokens))
-    others = shared.where((F.col("sharing") > 2) & (F.col("print") != F.col("head.print"))).select("token", "print", "first", "n", "at")
+    earliest = with_head.groupBy("print").agg(F.min(F.struct("head.first", "head.print")).alias("head"))
+    matched = stored(_similar(earliest.select("print", F.col("head.print").alias("earlier")), tokens))
+    others = shared.select("token", "print", "first", "n", "at")
     left = others.join(matched, "print", "leftanti").alias("a")
     pairs = left.join(others.alias("b"), "token").where(
         (F.col("b.first") < F.col("a.first")) & _may_match(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at")))
