@@ -93,6 +93,9 @@ class Element:
         return next(self.find_all(tag, cls), None)
 
 
+TABLE_TAGS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
+
+
 class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -148,10 +151,11 @@ class TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._close_to(i)
-                return
+        # A stray end tag inside a table cell doesn't close what stands around the table.
+        bounds = {"table"} if tag in TABLE_TAGS else {"table", "td", "th", "caption"}
+        i = self._open_index(tag, bounds)
+        if i > 0:
+            self._close_to(i)
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -169,6 +173,22 @@ def strip_or_none(text: str):
     return t or None
 
 
+def resolve_link(page_url: str, href: str) -> str | None:
+    """Absolute URL of a link as a browser resolves it; None if it has none.
+
+    Back slashes count as slashes, and `..` is resolved in absolute links too.
+    """
+    href = href.strip(URL_SPACE)
+    end = min((i for i in (href.find("?"), href.find("#")) if i >= 0), default=len(href))
+    try:
+        url = urljoin(page_url, href[:end].replace("\\", "/") + href[end:])
+        scheme, found, rest = url.partition("://")
+        host, slash, path = rest.partition("/")
+        return urljoin(f"{scheme}://{host}/", slash + path) if found and "/." in slash + path else url
+    except ValueError:
+        return None
+
+
 # --- sections -----------------------------------------------------------------
 
 def app_links(root: Element, page_url: str) -> list[dict]:
@@ -177,7 +197,7 @@ def app_links(root: Element, page_url: str) -> list[dict]:
     for a in root.find_all("a", APP_LINK_CLASS):
         if "href" in a.attrs:
             href = a.attrs["href"]
-            out.append({"href": href, "app_url": urljoin(page_url, href.strip(URL_SPACE))})
+            out.append({"href": href, "app_url": resolve_link(page_url, href)})
     return out
 
 
@@ -247,20 +267,26 @@ def script_payload(root: Element):
 
 
 def parse_listing(html: str | None, page_url: str) -> list[dict]:
-    if html is None:
+    try:
+        return app_links(parse_html(html), page_url) if html is not None else []
+    except (AssertionError, ValueError):  # what the parser raises on markup that it can't read
         return []
-    return app_links(parse_html(html), page_url)
 
 
 def parse_detail(html: str | None) -> dict:
-    """All sections of an app page in one pass over its tree."""
+    """All sections of an app page in one pass over its tree; `error` tells why it can't be parsed."""
+    nothing = {"html_ok": False, "error": None, "has_main_content": False, "changelog": [], "changelog_ok": True,
+               "tiles": [], "blocks": [], "payload": None}
     if html is None:
-        return {"html_ok": False, "has_main_content": False, "changelog": [], "changelog_ok": True,
-                "tiles": [], "blocks": [], "payload": None}
-    root = parse_html(html)
+        return nothing
+    try:
+        root = parse_html(html)
+    except (AssertionError, ValueError) as e:
+        return nothing | {"error": str(e) or type(e).__name__}
     items, ok = changelog(root)
     return {
         "html_ok": True,
+        "error": None,
         "has_main_content": has_main_content(root),
         "changelog": items,
         "changelog_ok": ok,

@@ -7,20 +7,14 @@ partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from apptrail.functions import columns as C
-from apptrail.functions import sketches as S
 from apptrail.operators.changelog import CHANGELOG_KEPT_SQL, K, _SUMMARY_CTES, ts_literal
 from apptrail import DEFAULT_RUN_TS
 
 
-# Shipped to the Python workers by value (no install needed on executors).
-cloudpickle.register_pickle_by_value(S)
 
 
 def developer_portfolio(kept: DataFrame) -> DataFrame:
@@ -148,18 +142,9 @@ SELECT CAST(date_trunc('month', date_ts) AS DATE) AS month,
 FROM kept WHERE date_ts IS NOT NULL GROUP BY ALL"""
 
 
-def approx_heavy_descriptions(entries: DataFrame, k: int = 20, counters: int = 2000) -> DataFrame:
-    """The k most frequent description texts from one pass of per-task
-    frequent-items summaries; each count is at most N / (counters + 1) below
-    the exact one."""
-    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("count", T.LongType())])
-    arrow_schema = to_arrow_schema(schema)
-    batches_fn = S.summary_batches
-
-    def per_task(batches):
-        return batches_fn(batches, "description", counters, arrow_schema)
-
-    summaries = entries.select("description").where(F.col("description").isNotNull()).mapInArrow(per_task, schema)
-    merged = summaries.groupBy("item").agg(F.sum("count").cast("bigint").alias("approx_count"))
-    return (merged.orderBy(F.col("approx_count").desc(), F.col("item").asc()).limit(k)
-            .select(F.col("item").alias("description"), "approx_count"))
+def approx_heavy_descriptions(entries: DataFrame, k: int = 20, counters: int = 10_000) -> DataFrame:
+    """The k most frequent description texts, from mergeable summaries of up to
+    `counters` texts each that are built in one pass."""
+    top = entries.where(F.col("description").isNotNull()).agg(
+        F.expr(f"approx_top_k(description, {int(k)}, {int(counters)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("description"), F.col("count").alias("approx_count"))

@@ -102,9 +102,12 @@ def page_attributes(tiles_long: DataFrame, stars_long: DataFrame) -> DataFrame:
 
 
 def widen(rows: DataFrame, attrs: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach one string column per attribute key to page rows."""
+    """Attach one string column per attribute key to page rows.
+
+    A key that is a column of `rows` already gets the prefix `tile_`.
+    """
     j = rows.join(attrs, PAGE, "left")
-    return j.select(*[c for c in rows.columns], *[F.col("attrs")[k].alias(k) for k in keys])
+    return j.select(*[c for c in rows.columns], *[F.col("attrs")[k].alias(f"tile_{k}" if k in rows.columns else k) for k in keys])
 
 
 # ---------------------------------------------------------------------------

@@ -34,6 +34,7 @@ DETAIL_SCHEMA = T.StructType([
     T.StructField("final_url", _S),
     T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("html_ok", T.BooleanType()),
+    T.StructField("error", T.StringType()),
     T.StructField("has_main_content", T.BooleanType()),
     T.StructField("changelog", T.ArrayType(T.StructType([
         T.StructField("date", _S), T.StructField("status", _S),

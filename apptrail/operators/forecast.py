@@ -69,10 +69,11 @@ def predict(model, feats: DataFrame) -> DataFrame:
     return model.transform(feats).withColumn("forecast", F.col("rating") + F.col("prediction"))
 
 
-def split_by_time(feats: DataFrame, train_share: float = 0.8):
+def split_by_time(feats: DataFrame, train_share: float = 0.8, horizon: int = 4):
+    """Earlier and later weeks, so far apart that no training label lies in a later week."""
     cut = feats.where(F.col("label").isNotNull()).agg(
         F.percentile_approx("wk", train_share, 1000).alias("c")).first()["c"]
-    return feats.where(F.col("wk") <= cut), feats.where(F.col("wk") > cut)
+    return feats.where(F.col("wk") <= cut - horizon), feats.where(F.col("wk") > cut)
 
 
 def holdout_errors(feats: DataFrame, train_share: float = 0.8) -> dict:

@@ -22,10 +22,13 @@ def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | N
     than the cluster has cores (small or unsplittable files).
 
     With row keys the rows are hash partitioned on them (deterministic, no
-    sort needed); otherwise round-robin. Large inputs already scan as many
-    partitions and pass through unchanged, so no shuffle is added at scale.
+    sort needed); otherwise round-robin. This shuffles the whole table, so jobs
+    only do it where the session sets `apptrail.spreadInputs` to true, for
+    small tables in few files.
     """
     spark = df.sparkSession
+    if spark.conf.get("apptrail.spreadInputs", "false") != "true":
+        return df
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -26,7 +26,7 @@ from apptrail.operators.changelog import ts_literal
 
 # Quoted strings are kept as they are; a comma followed only by white space
 # and a closing bracket or brace is dropped.
-_TRAILING_COMMA = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|,(\s*[\]}])"""
+_TRAILING_COMMA = r"""('(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")|,(\s*[\]}])"""
 _JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
 
 _NUMERIC_TYPES = ("BOOLEAN", "TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -35,7 +35,9 @@ _NUMERIC_TYPES = ("BOOLEAN", "TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "D
 def decode_literal(payload) -> Column:
     """`array<variant>` of a lenient JavaScript array literal; NULL if unreadable."""
     fixed = F.regexp_replace(C._c(payload), _TRAILING_COMMA, "$1$2")
-    return F.from_json(fixed, "array<variant>", _JSON_OPTIONS)
+    # As a field with another one after it, so that text after the literal makes it unreadable.
+    framed = F.from_json(F.concat(F.lit('{"series":'), fixed, F.lit(',"end":1}')), "series array<variant>, end int", _JSON_OPTIONS)
+    return F.get(F.filter(F.array(framed), lambda r: r["end"] == 1), 0)["series"]
 
 
 def item_kind(v: Column) -> Column:

@@ -24,7 +24,7 @@ from apptrail.functions import columns as C
 from apptrail.operators import attributes as A
 from apptrail.operators import changelog as CL
 from apptrail.operators import ratings as R
-from apptrail.operators.discovery import current_snapshots, filter_enabled_seeds, rejected_seeds, seed_links
+from apptrail.operators.discovery import listing_seeds, current_snapshots, filter_enabled_seeds, rejected_seeds, seed_links
 from apptrail.operators.extract import (block_rows, changelog_items, has_missing_src, paired_cells,
                                         parse_details, tile_rows)
 from apptrail.session import checkpoint_dir
@@ -38,7 +38,8 @@ def page_reason(parsed: DataFrame) -> DataFrame:
     to parsed app pages; the series columns of the decode are kept."""
     d = R.with_rejection(parsed)
     bad_date = F.exists("changelog", lambda c: C.is_bad_date(c["date"]) | C.is_bad_date(c["status"]))
-    reason = (F.when(~F.col("html_ok"), "page was not stored (failed fetch)")
+    reason = (F.when(F.col("error").isNotNull(), F.concat(F.lit("page cannot be parsed: "), "error"))
+              .when(~F.col("html_ok"), "page was not stored (failed fetch)")
               .when(~F.col("changelog_ok"), "changelog item without date or description")
               .when(F.exists("blocks", lambda b: has_missing_src(paired_cells(b["votes"], b["star_imgs"]))),
                     "star image without source")
@@ -90,9 +91,12 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     links_path = _run_folder(spark, "app-links")
     seed_links(seeds, snapshots, base).write.parquet(links_path)
     links = spark.read.parquet(links_path)
-    pages = current_snapshots(snapshots.where(F.col("requested_url").contains("/app/")),
+    pages = current_snapshots(snapshots,
                               links.select(F.col("app_url").alias("url")))
     checked = page_reason(parse_details(pages)).drop("series", "points", "items")
+    # An age warning was stored in place of the app page.
+    checked = checked.withColumn("reason", F.when(
+        F.coalesce(F.col("final_url").contains("mature-warning"), F.lit(False)), "age warning: fetch again").otherwise(F.col("reason")))
     if require_main_content:
         checked = checked.withColumn("reason", F.coalesce(
             "reason", F.when(~F.col("has_main_content"), F.lit("info-tile container missing"))))
@@ -115,11 +119,15 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     ratings = sinks.declare_timestamps(ratings, sinks.RATING_HISTORY_TIMESTAMPS)
 
     stored = snapshots.select(F.col("requested_url").alias("app_url")).distinct()
+    unlisted = (listing_seeds(seeds, base).join(stored, F.col("listing_url") == F.col("app_url"), "left_anti")
+                .select("batch_id", F.col("listing_url").alias("url"), F.lit("listing page not stored").alias("reason")))
     rejected = (linked.where(F.col("reason").isNotNull())
                 .select("batch_id", F.col("app_url").alias("url"), "reason")
                 .unionByName(links.join(stored, "app_url", "left_anti")
                              .select("batch_id", F.col("app_url").alias("url"),
-                                     F.lit("app page not stored").alias("reason")))
+                                     F.when(F.col("app_url").isNull(), "link cannot be resolved")
+                                     .otherwise("app page not stored").alias("reason")))
+                .unionByName(unlisted)
                 .unionByName(rejected_seeds(seeds).withColumn("url", F.lit(None).cast("string"))))
 
     paths = {name: f"{out}/{name}" for name in ("download_history", "rating_history", "rejected")}

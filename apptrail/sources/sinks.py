@@ -68,16 +68,32 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
+def _last_commit(spark: SparkSession, path: str) -> int:
+    """Number of the newest committed version of the table at `path`, 0 if there is none."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return max((int(n.removeprefix(f"{POINTER}-")) for n in names if n.startswith(f"{POINTER}-") and n[-1].isdigit()), default=0)
+
+
 def replace_table(df: DataFrame, path: str) -> str:
-    """Write `df` as a new version of the table at `path` and commit it."""
-    version = "v-" + uuid.uuid4().hex
+    """Write `df` as a new version of the table at `path` and commit it.
+
+    Every commit adds a numbered pointer file by one rename and takes none
+    away, so a stop at any moment leaves the version before it in place.
+    """
+    spark, version = df.sparkSession, "v-" + uuid.uuid4().hex
+    number = _last_commit(spark, path) + 1
     df.write.parquet(f"{path}/{version}")
-    _write_text(df.sparkSession, f"{path}/{POINTER}", version)
+    _write_text(spark, f"{path}/{POINTER}-{number}", version)
     return version
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    version = _read_text(spark, f"{path}/{POINTER}")
+    """The newest committed version; None if none was ever committed."""
+    number = _last_commit(spark, path)
+    version = _read_text(spark, f"{path}/{POINTER}-{number}") if number else None
     return None if version is None else spark.read.parquet(f"{path}/{version}")
 
 

@@ -80,5 +80,5 @@ def scan_seed_list(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
     """Read an exported developer sheet (header row: batch_id, url, scrape, note)."""
     reader = spark.read.schema(SCHEMAS["developer_list"])
     if fmt == "csv":
-        return reader.option("header", "true").option("multiLine", "true").csv(path)
+        return reader.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
     return reader.format(fmt).load(path)

@@ -6,9 +6,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from apptrail import jobs
-from apptrail.functions.sketches import FrequentItems
 from apptrail.operators import changelog as CL
 from apptrail.operators import loads as L
+from apptrail.operators.components import connected_components
 from apptrail.sources.tables import read_table
 
 
@@ -67,18 +67,6 @@ def test_heavy_descriptions(spark, sf001):
             assert d in got
 
 
-def test_frequent_items_bound_on_skewed_input():
-    # one item holds a third of the stream, the rest is mostly unique
-    stream = ["hot"] * 3000 + [f"u{i}" for i in range(6000)] + ["warm"] * 500
-    s = FrequentItems(50)
-    for v in stream:
-        s.add(v)
-    assert len(s.counts) <= 100
-    bound = len(stream) / 51
-    assert 3000 - bound <= s.counts["hot"] <= 3000
-    assert 500 - bound <= s.counts.get("warm", 0) <= 500
-
-
 def test_components_match_union_find(spark, sf001):
     pairs = {(r.app_name, r.batch_id) for r in read_table(spark, sf001, "changelog_entries")
              .select("app_name", "batch_id").distinct().collect()}
@@ -105,3 +93,11 @@ def test_components_match_union_find(spark, sf001):
     want = {b: (min(m), len(m)) for m in comp.values() for b in m}
     got = {r.batch_id: (r.component_id, r.size) for r in jobs.developer_app_components(spark, sf001).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    n = 300
+    order = [(i * 77) % n for i in range(n)]  # neighbours in the chain have distant numbers
+    edges = spark.createDataFrame(list(zip(order, order[1:], strict=False)) + [(900, 900), (None, 5), (950, 901)], "u bigint, v bigint")
+    got = {r.id: r.component_id for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(range(n), 0), 900: 900, 901: 901, 950: 901}

@@ -101,7 +101,7 @@ def test_upsert_job_commits_a_version(spark, sf0001):
     a = jobs.upsert_rating_history(spark, sf0001, RUN_TS, table=t)
     b = jobs.upsert_rating_history(spark, sf0001, RUN_TS, table=t)
     assert a.count() == b.count() > 0
-    assert os.path.exists(os.path.join(t, sinks.POINTER))
+    assert os.path.exists(os.path.join(t, f"{sinks.POINTER}-1"))
 
 
 def test_union_by_name_fills_missing_columns(spark):
