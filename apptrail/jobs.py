@@ -96,8 +96,12 @@ def app_summary(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) ->
     return CL.app_summary(_kept(spark, root), run_ts)
 
 
-def download_history_build(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return CL.download_history(_kept(spark, root), run_ts)
+def download_history_build(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
+    """Append the download history of one run and the pages it leaves out; returns the history table."""
+    entries, folder = _entries(spark, root), _out(spark, "download-history", out)
+    sinks.append_table(CL.rejected_changelog_pages(entries).withColumn("inserted_at", CL.ts_literal(run_ts)), f"{folder}/rejected")
+    history = sinks.declare_timestamps(CL.download_history(CL.kept_changelog(entries), run_ts), sinks.DOWNLOAD_HISTORY_TIMESTAMPS)
+    return sinks.append_and_read(history, f"{folder}/download_history")
 
 
 def download_history_wide(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -145,6 +149,10 @@ def monthly_changelog_activity(spark: SparkSession, root: str) -> DataFrame:
     return AN.monthly_changelog_activity(_kept(spark, root))
 
 
+def installed_base_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return AN.installed_base_by_month(_kept(spark, root))
+
+
 def approx_distinct_apps_per_category(spark: SparkSession, root: str) -> DataFrame:
     return AN.approx_distinct_apps_per_category(CL.first_release(_kept(spark, root)))
 
@@ -197,8 +205,12 @@ def carry_forward_series(spark: SparkSession, root: str) -> DataFrame:
     return R.carry_forward_series(_payloads(spark, root), PAGE)
 
 
-def rating_history_build(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    return R.rating_history(_payloads(spark, root), PAGE, run_ts).drop("point_seq")
+def rating_history_build(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
+    """Append the rating history of one run and the payloads it rejects; returns the history table."""
+    payloads, folder = _payloads(spark, root), _out(spark, "rating-history", out)
+    sinks.append_table(R.rejected_payloads(payloads, PAGE).withColumn("inserted_at", CL.ts_literal(run_ts)), f"{folder}/rejected")
+    history = sinks.declare_timestamps(R.rating_history(payloads, PAGE, run_ts).drop("point_seq"), sinks.RATING_HISTORY_TIMESTAMPS)
+    return sinks.append_and_read(history, f"{folder}/rating_history")
 
 
 def rating_points_last_row(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -208,13 +220,14 @@ def rating_points_last_row(spark: SparkSession, root: str, run_ts: str = DEFAULT
 # --- rating loads -----------------------------------------------------------
 
 def dedupe_rating_loads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each app's latest load without exact repeats; with `out`, the cleaned
-    table is also committed there as a new version."""
-    d = L.dedupe_rating_loads(_loads(spark, root))
-    if out is None:
-        return d
-    sinks.replace_table(d, out)
-    return sinks.read_current(spark, out)
+    """Each app's latest load without exact repeats, committed as a new version of the cleaned table."""
+    path = _out(spark, "rating-loads", out)
+    sinks.replace_table(L.dedupe_rating_loads(_loads(spark, root)), path)
+    return sinks.read_current(spark, path)
+
+
+def rating_load_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return L.rating_load_revisions(_loads(spark, root))
 
 
 def latest_rating_per_app(spark: SparkSession, root: str) -> DataFrame:
@@ -350,6 +363,14 @@ def scrape_run(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, out
     return P.run_report(spark, paths)
 
 
+def run_page_ledger(spark: SparkSession, root: str, base: str = DEFAULT_BASE_URL, out: str | None = None) -> DataFrame:
+    """Account for every page a run needs; the URLs to fetch again are written as a table of their own."""
+    folder = _out(spark, "page-ledger", out)
+    ledger = sinks.append_and_read(P.run_page_ledger(_seeds(spark, root), _snapshots(spark, root), base), f"{folder}/ledger")
+    sinks.append_table(ledger.where("refetch").select("url").distinct(), f"{folder}/refetch")
+    return ledger
+
+
 def load_histories(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS,
                    out: str | None = None) -> DataFrame:
     """Append both history tables from the extracted tables; rows per batch."""

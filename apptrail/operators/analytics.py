@@ -7,11 +7,11 @@ partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptrail.functions import columns as C
-from apptrail.operators.changelog import CHANGELOG_KEPT_SQL, K, _SUMMARY_CTES, ts_literal
+from apptrail.operators.changelog import CHANGELOG_KEPT_SQL, K, _SUMMARY_CTES, first_release, ts_literal
 from apptrail import DEFAULT_RUN_TS
 
 
@@ -91,6 +91,37 @@ def approx_install_floor_quantiles(milestones: DataFrame, accuracy: int = 10000)
                     "apps")
 
 
+def installed_base_by_month(kept: DataFrame) -> DataFrame:
+    """Apps and their installs reached by each month's end, per category.
+
+    An app counts from its first milestone on with the greatest floor so far, in
+    every category of its releases, or under null without one. Windows run over
+    one row per app or category and month.
+    """
+    floor = C.digits_floor(C.strip(C.installs_bucket("installs")))
+    reached = (kept.where(F.col("installs").isNotNull() & F.col("date_ts").isNotNull())
+               .select("app_name", F.trunc("date_ts", "month").alias("month"), floor.alias("floor"))
+               .where(F.col("floor").isNotNull())
+               .groupBy("app_name", "month").agg(F.max("floor").alias("floor")))
+    by_app = Window.partitionBy("app_name").orderBy("month")
+    best = F.max("floor").over(by_app.rowsBetween(Window.unboundedPreceding, -1))
+    steps = reached.select("app_name", "month", "floor", best.alias("before")).select(
+        "app_name", "month", F.col("before").isNull().cast("int").alias("apps"),
+        F.greatest(F.col("floor") - F.coalesce("before", F.lit(0)), F.lit(0)).alias("installs"))
+    categories = first_release(kept).where(F.col("app_category").isNotNull()).select("app_name", "app_category").distinct()
+    grown = (steps.join(categories, "app_name", "left").groupBy("app_category", "month")
+             .agg(F.sum("apps").alias("apps"), F.sum("installs").alias("installs")))
+    last = reached.agg(F.max("month").alias("last"))
+    following = F.lead("month").over(Window.partitionBy("app_category").orderBy("month"))
+    so_far = Window.partitionBy("app_category").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    held = grown.select("app_category", "month", following.alias("until"),
+                        F.sum("apps").over(so_far).alias("apps"), F.sum("installs").over(so_far).alias("installs"))
+    # Each total holds until the month before the category's next change; `last` is one row.
+    end = F.coalesce(F.add_months("until", -1), F.col("last"))
+    return held.join(F.broadcast(last)).select(
+        "app_category", F.explode(F.sequence("month", end, F.expr("interval 1 month"))).alias("month"), "apps", "installs")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the `changelog_entries` view.
 # ---------------------------------------------------------------------------
@@ -148,3 +179,18 @@ def approx_heavy_descriptions(entries: DataFrame, k: int = 20, counters: int = 1
     top = entries.where(F.col("description").isNotNull()).agg(
         F.expr(f"approx_top_k(description, {int(k)}, {int(counters)})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias("description"), F.col("count").alias("approx_count"))
+
+INSTALLED_BASE_BY_MONTH_SQL = _SUMMARY_CTES.replace("{run_ts}", DEFAULT_RUN_TS) + """,
+ms AS (
+  SELECT app_name, date_trunc('month', date_ts)::DATE AS month,
+         TRY_CAST(nullif(regexp_replace(replace(installs, 'installs', ''), '[^0-9]', '', 'g'), '') AS BIGINT) AS floor
+  FROM kept WHERE installs IS NOT NULL AND date_ts IS NOT NULL
+), months AS (
+  SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM ms WHERE floor IS NOT NULL
+), best AS (
+  SELECT m.month, ms.app_name, max(ms.floor) AS floor FROM months m JOIN ms ON ms.month <= m.month WHERE ms.floor IS NOT NULL GROUP BY ALL
+), cats AS (
+  SELECT DISTINCT app_name, app_category FROM rel2 WHERE app_category IS NOT NULL
+)
+SELECT c.app_category, b.month, count(*) AS apps, CAST(sum(b.floor) AS BIGINT) AS installs
+FROM best b LEFT JOIN cats c ON b.app_name = c.app_name GROUP BY ALL"""

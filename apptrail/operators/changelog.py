@@ -16,11 +16,9 @@ Scale notes
   rows per app and map task cross the shuffle.
 * Positions within an app (`sort_changelog`, `install_history`) use a
   range-partitioned numbering instead of a window over the app.
-* The per-app summary is joined back to the rows with a plain left join; the
-  adaptive planner broadcasts it when its measured size is small and
-  otherwise splits the skewed partitions of the row side.
-* Bad pages are a small set: they are found by a per-page `bool_or`
-  (partial aggregation) and removed with a left anti join.
+* The per-app summary and the set of bad pages are written before they are
+  joined to the rows, so Spark broadcasts them when they are small and
+  otherwise splits the partitions of a hot app or page.
 """
 
 from __future__ import annotations
@@ -31,6 +29,7 @@ from pyspark.sql import functions as F
 from apptrail import DEFAULT_RUN_TS
 from apptrail.functions import columns as C
 from apptrail.operators.ranking import balanced_row_number
+from apptrail.session import materialised
 
 K = ["batch_id", "app_name"]
 PAGE = ["batch_id", "app_name", "link_seq"]
@@ -68,8 +67,8 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
     row; a plain filter would be pushed into the scan with the date parsing
     copied into the predicate.
     """
-    return (parsed.groupBy(*PAGE).agg(F.bool_or("bad").alias("any_bad"))
-            .where(F.col("any_bad")).drop("any_bad"))
+    flagged = parsed.groupBy(*PAGE).agg(F.bool_or("bad").alias("any_bad"))
+    return materialised(flagged.where(F.col("any_bad")).drop("any_bad"), "bad-pages")
 
 
 def parse_changelog_dates(entries: DataFrame) -> DataFrame:
@@ -159,7 +158,7 @@ def app_summary(kept: DataFrame, run_ts, whole_word_category: bool = False) -> D
 def download_history(kept: DataFrame, run_ts, whole_word_category: bool = False) -> DataFrame:
     """Every kept changelog row with its app's summary (NULL where the app has
     no version row); the row count equals the kept input rows."""
-    summary = app_summary(kept, run_ts, whole_word_category)
+    summary = materialised(app_summary(kept, run_ts, whole_word_category), "app-summary")
     rows = kept.select(*K, "link_seq", "entry_seq", F.col("date_ts").alias("date"),
                        F.col("status_ts").alias("status"), "description", "installs", "update")
     return rows.join(summary, K, "left").select(

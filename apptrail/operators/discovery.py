@@ -3,8 +3,8 @@
 A seed is a store URL such as `https://play.example.org/store/apps/developer?id=NAME`;
 its developer id becomes the statistics-site listing URL `base + id + '/'`.
 The current snapshot of a URL is its latest fetch (ties: highest
-snapshot_id), chosen on the slim (url, fetched_at, snapshot_id) columns so the
-raw HTML is only read for the chosen pages.
+snapshot_id), chosen on the slim (url, fetched_at, snapshot_id) columns. Pages are
+parsed where they are read and joined afterwards, so no HTML is shuffled.
 """
 
 from __future__ import annotations
@@ -47,12 +47,12 @@ def latest_snapshot_per_url(snapshots: DataFrame) -> DataFrame:
     return m.select("requested_url", "m.snapshot_id", "m.fetched_at", "m.status_code", "n_fetches")
 
 
-def current_snapshots(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
-    """The current snapshot (all columns) of each URL in `urls.url`."""
+def current_pages(parsed: DataFrame, snapshots: DataFrame, urls: DataFrame) -> DataFrame:
+    """The rows of `parsed` made from the current snapshot of each URL in `urls.url`."""
     wanted = urls.select(F.col("url").alias("requested_url")).distinct()
     slim = snapshots.select("requested_url", "fetched_at", "snapshot_id").join(wanted, "requested_url", "left_semi")
     ids = latest_snapshot_per_url(slim.withColumn("status_code", F.lit(0))).select("snapshot_id")
-    return snapshots.join(ids, "snapshot_id", "left_semi")
+    return parsed.join(ids, "snapshot_id", "left_semi")
 
 
 def listing_seeds(seeds: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -65,8 +65,10 @@ def listing_seeds(seeds: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
 def seed_links(seeds: DataFrame, snapshots: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
     """One row per enabled seed and app link of its current listing page."""
     ls = listing_seeds(seeds, base)
-    pages = current_snapshots(snapshots, ls.select(F.col("listing_url").alias("url")))
-    parsed = parse_listings(pages).select(F.col("requested_url").alias("listing_url"), "links")
+    # A listing URL begins with `base`, so no other page can be a seed's listing.
+    listings = parse_listings(snapshots.where(F.col("requested_url").startswith(base)))
+    pages = current_pages(listings, snapshots, ls.select(F.col("listing_url").alias("url")))
+    parsed = pages.select(F.col("requested_url").alias("listing_url"), "links")
     return (ls.join(parsed, "listing_url")
             .select("batch_id", F.posexplode("links").alias("link_seq", "l"))
             .select("batch_id", "link_seq", F.col("l.app_url").alias("app_url")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptrail.functions import columns as C
+from apptrail.session import materialised
 
 COLS = ["app_name", "rating_history_date", "rating_moving_avg", "rating_status", "inserted_at"]
 
@@ -107,6 +108,34 @@ def upsert_rating_history(existing: DataFrame, new_rows: DataFrame) -> DataFrame
     return new.unionByName(kept)
 
 
+def rating_load_revisions(loads: DataFrame) -> DataFrame:
+    """Points that each reload of an app added, removed or restated against the load before it.
+
+    Every point is compared once as the new and once as the old side, grouped by
+    app, load and date, so an app with very many points is spread over all tasks.
+    """
+    w = Window.partitionBy("app_name").orderBy("inserted_at")
+    times = materialised(loads.select("app_name", "inserted_at").distinct().select(
+        "app_name", "inserted_at", F.lag("inserted_at").over(w).alias("before"), F.lead("inserted_at").over(w).alias("after")), "load-times")
+    rating = F.when(~F.isnan("rating_moving_avg"), F.col("rating_moving_avg"))
+    points = (loads.where(F.col("rating_history_date").isNotNull())
+              .groupBy("app_name", "inserted_at", "rating_history_date").agg(F.max(rating).alias("rating"))
+              .join(times, ["app_name", "inserted_at"]))
+    none = F.lit(None).cast("double")
+    sides = F.array(
+        F.struct(F.col("inserted_at").alias("load"), F.col("before").alias("prev"), F.lit(True).alias("new"), F.col("rating").alias("new_rating"), none.alias("old_rating")),
+        F.struct(F.col("after").alias("load"), F.col("inserted_at").alias("prev"), F.lit(False).alias("new"), none.alias("new_rating"), F.col("rating").alias("old_rating")))
+    both = (points.select("app_name", "rating_history_date", F.explode(sides).alias("s"))
+            .where(F.col("s.load").isNotNull() & F.col("s.prev").isNotNull())
+            .groupBy("app_name", F.col("s.load").alias("inserted_at"), "rating_history_date")
+            .agg(F.max("s.prev").alias("prev_inserted_at"), F.bool_or("s.new").alias("now"), F.bool_and("s.new").alias("only_now"),
+                 F.max("s.old_rating").alias("old_rating"), F.max("s.new_rating").alias("new_rating")))
+    change = (F.when(F.col("only_now"), "added").when(~F.col("now"), "removed")
+              .when(~F.col("old_rating").eqNullSafe(F.col("new_rating")), "changed"))
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "app_name", "inserted_at", "rating_history_date", "prev_inserted_at", "change", "old_rating", "new_rating")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the `rating_loads` view.
 # ---------------------------------------------------------------------------
@@ -184,3 +213,25 @@ def _leaderboard_sql() -> str:
 
 
 CATEGORY_RATING_LEADERBOARD_SQL = _leaderboard_sql()
+
+
+RATING_LOAD_REVISIONS_SQL = """
+WITH t AS (
+  SELECT *, lag(inserted_at) OVER (PARTITION BY app_name ORDER BY inserted_at) AS prev
+  FROM (SELECT DISTINCT app_name, inserted_at FROM rating_loads)
+), p AS (
+  SELECT app_name, inserted_at, rating_history_date AS d,
+         max(CASE WHEN NOT isnan(rating_moving_avg) THEN rating_moving_avg END) AS r
+  FROM rating_loads WHERE rating_history_date IS NOT NULL GROUP BY ALL
+), n AS (
+  SELECT t.app_name, t.inserted_at, t.prev, p.d, p.r FROM t JOIN p ON p.app_name = t.app_name AND p.inserted_at = t.inserted_at
+  WHERE t.prev IS NOT NULL
+), o AS (
+  SELECT t.app_name, t.inserted_at, t.prev, p.d, p.r FROM t JOIN p ON p.app_name = t.app_name AND p.inserted_at = t.prev
+)
+SELECT coalesce(n.app_name, o.app_name) AS app_name, coalesce(n.inserted_at, o.inserted_at) AS inserted_at,
+       coalesce(n.d, o.d) AS rating_history_date, coalesce(n.prev, o.prev) AS prev_inserted_at,
+       CASE WHEN o.d IS NULL THEN 'added' WHEN n.d IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.r AS old_rating, n.r AS new_rating
+FROM n FULL JOIN o ON n.app_name = o.app_name AND n.inserted_at = o.inserted_at AND n.d = o.d
+WHERE n.d IS NULL OR o.d IS NULL OR n.r IS DISTINCT FROM o.r"""

@@ -14,7 +14,7 @@ cuts the lineage and lets every consumer read them without parsing again.
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,10 @@ from apptrail.functions import columns as C
 from apptrail.operators import attributes as A
 from apptrail.operators import changelog as CL
 from apptrail.operators import ratings as R
-from apptrail.operators.discovery import listing_seeds, current_snapshots, filter_enabled_seeds, rejected_seeds, seed_links
+from apptrail.operators.discovery import current_pages, filter_enabled_seeds, listing_seeds, rejected_seeds, resolve_seed_urls, seed_links
 from apptrail.operators.extract import (block_rows, changelog_items, has_missing_src, paired_cells,
                                         parse_details, tile_rows)
-from apptrail.session import checkpoint_dir
+from apptrail.session import materialised
 from apptrail.sources import sinks
 
 PAGE = ["batch_id", "app_name", "link_seq"]
@@ -63,18 +63,10 @@ def download_history_wide(history: DataFrame, tiles_long: DataFrame, stars_long:
     The key list is the only thing brought to the driver: it is the table's
     column set, one short string per distinct key.
     """
-    attrs = A.page_attributes(tiles_long, stars_long)
-    found = (tiles_long.select(F.col("tile_key").alias("k"), F.lit(False).alias("star"))
-             .unionByName(stars_long.select(F.col("star_key").alias("k"), F.lit(True).alias("star")))
-             .distinct().collect())
-    star_keys = sorted({r.k for r in found if r.star}, key=lambda k: int(k.split("_")[1]))
-    tile_keys = sorted({r.k for r in found if not r.star} - set(star_keys))
-    keys = tile_keys + star_keys
-    return A.widen(history, attrs, keys)
-
-
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    attrs = materialised(A.page_attributes(tiles_long, stars_long), "page-attributes")
+    keys = [r.k for r in attrs.select(F.explode(F.map_keys("attrs")).alias("k")).distinct().collect()]
+    level = {k: int(k.removeprefix("star_")) for k in keys if re.fullmatch("star_[0-9]+", k)}
+    return A.widen(history, attrs, sorted(keys, key=lambda k: (k in level, level.get(k, 0), k)))
 
 
 def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out: str,
@@ -86,14 +78,10 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     `require_main_content` is set, which rejects them (for a refetch).
     Returns the paths of the download_history, rating_history and rejected tables.
     """
-    # The links and the parsed, linked pages are written once to the run's
-    # folder under the shared checkpoint folder; every later step reads them.
-    links_path = _run_folder(spark, "app-links")
-    seed_links(seeds, snapshots, base).write.parquet(links_path)
-    links = spark.read.parquet(links_path)
-    pages = current_snapshots(snapshots,
-                              links.select(F.col("app_url").alias("url")))
-    checked = page_reason(parse_details(pages)).drop("series", "points", "items")
+    # The links and the parsed, linked pages are written once; every later step reads them.
+    links = materialised(seed_links(seeds, snapshots, base), "app-links")
+    pages = current_pages(parse_details(snapshots), snapshots, links.select(F.col("app_url").alias("url")))
+    checked = page_reason(pages).drop("series", "points", "items")
     # An age warning was stored in place of the app page.
     checked = checked.withColumn("reason", F.when(
         F.coalesce(F.col("final_url").contains("mature-warning"), F.lit(False)), "age warning: fetch again").otherwise(F.col("reason")))
@@ -101,9 +89,7 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
         checked = checked.withColumn("reason", F.coalesce(
             "reason", F.when(~F.col("has_main_content"), F.lit("info-tile container missing"))))
 
-    parsed_path = _run_folder(spark, "parsed-pages")
-    links.join(checked.withColumnRenamed("requested_url", "app_url"), "app_url").write.parquet(parsed_path)
-    linked = spark.read.parquet(parsed_path)
+    linked = materialised(links.join(checked.withColumnRenamed("requested_url", "app_url"), "app_url"), "parsed-pages")
     good = linked.where(F.col("reason").isNull())
 
     changelog = changelog_items(good, PAGE).drop("change_type")
@@ -137,6 +123,35 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     return paths
 
 
+def run_page_ledger(seeds: DataFrame, snapshots: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Every page that the enabled seeds need, with what became of it.
+
+    A seed's listing page has link_seq -1; its links follow in page order. The
+    outcome is the first that applies: bad_url, missing, failed, age_warning,
+    no_links, rejected or ok. `refetch` marks the pages to be fetched again.
+    """
+    links = materialised(seed_links(seeds, snapshots, base), "app-links")
+    listings = resolve_seed_urls(filter_enabled_seeds(seeds), base).select(
+        "batch_id", F.lit(-1).alias("link_seq"), F.col("developer_url").alias("url"))
+    listings = listings.join(links.groupBy("batch_id").agg(F.lit(True).alias("has_links")), "batch_id", "left")
+    needed = materialised(listings.unionByName(links.select("batch_id", "link_seq", F.col("app_url").alias("url")),
+                                               allowMissingColumns=True), "needed-pages")
+    warned = F.coalesce(F.col("final_url").contains("mature-warning"), F.lit(False))
+    pages = page_reason(current_pages(parse_details(snapshots), snapshots, needed)).select(
+        F.col("requested_url").alias("url"), "snapshot_id", "html_ok", warned.alias("warned"), F.col("reason").isNotNull().alias("bad"))
+    linked = F.col("link_seq") >= 0
+    outcome = (F.when(F.col("url").isNull(), "bad_url")
+               .when(F.col("snapshot_id").isNull(), "missing")
+               .when(~F.col("html_ok"), "failed")
+               .when(linked & F.col("warned"), "age_warning")
+               .when(~linked & F.col("has_links").isNull(), "no_links")
+               .when(linked & F.col("bad"), "rejected")
+               .otherwise("ok"))
+    return (needed.join(materialised(pages, "page-states"), "url", "left")
+            .select("batch_id", "link_seq", "url", "snapshot_id", outcome.alias("outcome"))
+            .withColumn("refetch", F.col("outcome").isin("missing", "failed", "age_warning")))
+
+
 def load_histories(spark: SparkSession, entries: DataFrame, payloads: DataFrame, out: str,
                    run_ts: str = DEFAULT_RUN_TS) -> dict[str, str]:
     """Append the download and rating history built from the extracted tables,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,3 +54,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
             pass
     spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def materialised(frame: DataFrame, name: str = "table") -> DataFrame:
+    """The same rows written to the shared checkpoint folder and read back.
+
+    A join with them is planned on their real size: small ones are broadcast,
+    and with large ones adaptive execution can split a skewed other side, which
+    it can't where the joined rows come straight out of an aggregation.
+    """
+    spark = frame.sparkSession
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -35,6 +35,12 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Append the rows and return the table with the columns of `df`."""
+    append_table(df, path)
+    return read_appended(df.sparkSession, path).select(*df.columns)
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """Read an appended table whose later loads may have added columns."""
     return spark.read.option("mergeSchema", "true").parquet(path)
@@ -52,9 +58,9 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(f"another run has written {path}")
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:

@@ -40,6 +40,8 @@ CASES = {
     "annotation_events": loads.ANNOTATION_EVENTS_SQL,
     "rating_load_audit": loads.RATING_LOAD_AUDIT_SQL,
     "rating_gaps": loads.RATING_GAPS_SQL,
+    "rating_load_revisions": loads.RATING_LOAD_REVISIONS_SQL,
+    "installed_base_by_month": analytics.INSTALLED_BASE_BY_MONTH_SQL,
     "filter_enabled_seeds": discovery.FILTER_ENABLED_SEEDS_SQL,
     "resolve_seed_urls": discovery.RESOLVE_SEED_URLS_SQL,
     "latest_snapshot_per_url": discovery.LATEST_SNAPSHOT_PER_URL_SQL,
