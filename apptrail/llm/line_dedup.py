@@ -10,7 +10,8 @@ is similar enough; equal sets are joined as one.
 
 In a large family of near copies nearly all lines resemble its first one. Every
 line is therefore compared first with the earliest line that shares a token with
-it, and only lines that this doesn't remove meet all other earlier ones.
+it, and only lines that this doesn't remove meet all other earlier ones. Most of
+those pairs are ruled out by short sketches of their sets before these are fetched.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from apptrail.llm.tables import stored
 
 #: Words in a token, and least similarity in tenths.
 SHINGLE, TENTHS = 5, 8
+#: Size of a set's sketch, a power of two.
+SKETCH_LONGS = 4
 #: Tokens are counted in so many groups by their hash; a token ranks as its group.
 RARITY_GROUPS = 1 << 16
 WHITE_SPACE = r"[ \t-\r]+"
@@ -41,13 +44,21 @@ def _group(h: Column) -> Column:
 
 
 def rarity_ranks(docs: DataFrame) -> Column:
-    """The rank of every group of tokens as a constant array, the rarest first."""
-    tokens = docs.select(F.split("text", WHITE_SPACE).alias("w")).select(F.explode(_tokens(F.col("w"))).alias("h"))
-    counts = {r.id: r.n for r in tokens.groupBy(_group(F.col("h")).alias("id")).agg(F.count("*").alias("n")).collect()}
-    ranks = [0] * RARITY_GROUPS
+    """For every group of tokens, the bits that turn its number into its rank, as a constant array.
+
+    The group is the first 16 bits of a token's hash. With them replaced by the
+    rank, the rarest group's tokens come first in the order of signed numbers.
+    """
+    w = F.col("w")
+    following = [F.slice(w, F.lit(k + 1), F.greatest(F.size(w), F.lit(1))).alias(f"w{k}") for k in range(1, SHINGLE)]
+    # Hashes the same words as _tokens, but in compiled code, as they are rows.
+    tokens = docs.select(F.split("text", WHITE_SPACE).alias("w")).select(F.explode(F.arrays_zip(w, *following)).alias("t"))
+    counts = {r.id: r.n for r in tokens.groupBy(_group(F.xxhash64("t")).alias("id")).agg(F.count("*").alias("n")).collect()}
+    bits = [0] * RARITY_GROUPS
     for rank, group in enumerate(sorted(range(RARITY_GROUPS), key=lambda g: (counts.get(g, 0), g))):
-        ranks[group] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+        top = (rank - RARITY_GROUPS // 2) % RARITY_GROUPS ^ group
+        bits[group] = (top - RARITY_GROUPS if top >= RARITY_GROUPS // 2 else top) << 48
+    return F.split(F.lit(",".join(map(str, bits))), ",").cast("array<bigint>")
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
@@ -56,7 +67,7 @@ def line_sets(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "t"))
     lines = lines.select("doc_id", "line", _words(F.col("t")).alias("w")).where(F.size("w") > 0)
     lines = lines.select("doc_id", "line", _tokens(F.col("w")).alias("h"))
-    number = lambda h: F.shiftleft(F.get(ranks, _group(h)), 47).bitwiseOR(h.bitwiseAND(F.lit((1 << 47) - 1)))
+    number = lambda h: h.bitwiseXOR(F.get(ranks, _group(h)))
     lines = lines.select("doc_id", "line", F.sort_array(F.transform(F.array_distinct("h"), number)).alias("s"))
     n = F.size("s")
     kept = n - F.ceil(n * TENTHS / 10).cast("int") + 1
@@ -69,9 +80,28 @@ def _may_match(n: Column, at: Column, other_n: Column, other_at: Column) -> Colu
         (10 + TENTHS) * F.least(n - at, other_n - other_at) >= TENTHS * (n + other_n))
 
 
+def parity_sketches(sets: DataFrame) -> DataFrame:
+    """Per set 64 * SKETCH_LONGS bits, each telling whether an odd number of its tokens falls on it.
+
+    Two sketches never differ in more bits than their sets differ in tokens.
+    """
+    bit = lambda k: F.expr(f"if(shiftright(h, 6) & {SKETCH_LONGS - 1} = {k}, shiftleft(1L, cast(h & 63 as int)), 0L)")
+    return sets.select("print", F.explode("tokens").alias("h")).groupBy("print").agg(
+        *(F.bit_xor(bit(k)).alias(f"bits{k}") for k in range(SKETCH_LONGS)))
+
+
+def _sketches_allow(a: str, b: str) -> Column:
+    """Whether two sets, by their sketches, may differ in few enough tokens to be similar."""
+    differing = sum((F.bit_count(F.col(f"{a}.bits{k}").bitwiseXOR(F.col(f"{b}.bits{k}"))) for k in range(SKETCH_LONGS)), F.lit(0))
+    return (10 + TENTHS) * differing <= (10 - TENTHS) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Fingerprints `print` of the pairs (print, earlier) whose Jaccard similarity is high enough."""
-    both = (pairs.distinct().join(sets, "print")
+    pairs = stored(pairs.distinct())
+    ends = stored(pairs.select("print").union(pairs.select("earlier")).distinct())
+    sets = sets.join(ends, "print", "leftsemi")
+    both = (pairs.join(sets, "print")
             .join(sets.select(F.col("print").alias("earlier"), F.col("tokens").alias("others")), "earlier"))
     common = F.size(F.array_intersect("tokens", "others"))
     return both.where(10 * common >= TENTHS * (F.size("tokens") + F.size("others") - common)).select("print").distinct()
@@ -82,23 +112,28 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(line_sets(docs))
     first = F.struct("doc_id", "line")
     sets = stored(lines.groupBy("print").agg(F.min(F.struct("doc_id", "line", "n", "rare")).alias("x")))
-    entries = sets.select("print", F.struct("x.doc_id", "x.line").alias("first"), "x.n", F.posexplode("x.rare").alias("at", "token"))
-    heads = entries.groupBy("token").agg(F.min(F.struct("first", "print", "n", "at")).alias("head"), F.count("*").alias("sharing"))
-    shared = stored(entries.join(stored(heads.where("sharing > 1")), "token"))
+    entries = sets.select("print", "x.n", F.posexplode("x.rare").alias("at", "token"))
+    # Most tokens occur in one line only, so these go before the entries get any wider.
+    recurring = stored(entries.groupBy("token").agg(F.count("*").alias("sharing")).where("sharing > 1").select("token"))
+    places = sets.select("print", F.struct("x.doc_id", "x.line").alias("first"))
+    entries = stored(stored(entries.join(recurring, "token")).join(places, "print"))
+    heads = stored(entries.groupBy("token").agg(F.min(F.struct("first", "print", "n", "at")).alias("head")))
+    shared = stored(entries.join(heads, "token"))
     # The sets of all lines that share a rare token with another.
     wanted = shared.select("print", "first.doc_id", "first.line").distinct().groupBy("doc_id").agg(
         F.collect_list(F.struct("line", "print")).alias("lines"))
     held = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("t"), F.explode("lines").alias("x"))
     held = held.select("x.print", _words(F.get("t", F.col("x.line"))).alias("w"))
-    tokens = stored(held.select("print", F.array_distinct(_tokens(F.col("w"))).alias("tokens"))).dropDuplicates(["print"])
+    tokens = stored(held.select("print", F.array_distinct(_tokens(F.col("w"))).alias("tokens")).dropDuplicates(["print"]))
 
     with_head = shared.where((F.col("print") != F.col("head.print")) & _may_match(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
     earliest = with_head.groupBy("print").agg(F.min(F.struct("head.first", "head.print")).alias("head"))
     matched = stored(_similar(earliest.select("print", F.col("head.print").alias("earlier")), tokens))
-    others = shared.select("token", "print", "first", "n", "at")
+    others = shared.select("token", "print", "first", "n", "at").join(stored(parity_sketches(tokens)), "print")
     left = others.join(matched, "print", "leftanti").alias("a")
     pairs = left.join(others.alias("b"), "token").where(
-        (F.col("b.first") < F.col("a.first")) & _may_match(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at")))
+        (F.col("b.first") < F.col("a.first")) & _may_match(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"))
+        & _sketches_allow("a", "b"))
     more = stored(_similar(pairs.select("a.print", F.col("b.print").alias("earlier")), tokens))
     near = matched.unionByName(more).withColumn("near", F.lit(True))
     origin = sets.join(near, "print", "left").select(
