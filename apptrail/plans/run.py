@@ -213,9 +213,9 @@ def resumable_load(spark: SparkSession, seeds: DataFrame, entries: DataFrame, pa
 
     Batches are split into contiguous batch-id ranges (so each chunk's scan
     can skip row groups by their min/max). A chunk's rows are written into
-    its own partition with dynamic overwrite, then a marker records it as
-    done. A restart skips chunks with a marker and rewrites any chunk that
-    was only partly written, so no batch is lost or loaded twice.
+    their own part of each table, then a marker records it as done. A restart
+    skips chunks with a marker and writes any other chunk anew, which
+    supersedes what was left of it, so no batch is lost or loaded twice.
     """
     enabled = filter_enabled_seeds(seeds).select("batch_id").distinct()
     plan = _chunk_plan(spark, enabled, out, chunks)
@@ -231,10 +231,8 @@ def resumable_load(spark: SparkSession, seeds: DataFrame, entries: DataFrame, pa
         p = payloads.where(cond).join(batch, "batch_id", "left_semi")
         dh = CL.download_history(CL.kept_changelog(e), run_ts).withColumn("load_chunk", F.lit(i))
         rh = (R.rating_history(p, PAGE, run_ts).drop("point_seq").withColumn("load_chunk", F.lit(i)))
-        sinks.overwrite_partition(sinks.declare_timestamps(dh, sinks.DOWNLOAD_HISTORY_TIMESTAMPS),
-                                  f"{out}/download_history", "load_chunk")
-        sinks.overwrite_partition(sinks.declare_timestamps(rh, sinks.RATING_HISTORY_TIMESTAMPS),
-                                  f"{out}/rating_history", "load_chunk")
+        sinks.replace_part(sinks.declare_timestamps(dh, sinks.DOWNLOAD_HISTORY_TIMESTAMPS), f"{out}/download_history", i)
+        sinks.replace_part(sinks.declare_timestamps(rh, sinks.RATING_HISTORY_TIMESTAMPS), f"{out}/rating_history", i)
         sinks.write_marker(spark, f"{done_dir}/chunk={i}", run_ts)
 
 
@@ -243,10 +241,10 @@ def loaded_counts(spark: SparkSession, seeds: DataFrame, out: str) -> DataFrame:
     enabled = filter_enabled_seeds(seeds).select("batch_id").distinct()
 
     def counts(name: str, col: str) -> DataFrame:
-        path = f"{out}/{name}"
-        if not sinks.path_exists(spark, path):
+        table = sinks.read_parts(spark, f"{out}/{name}")
+        if table is None:
             return spark.createDataFrame([], f"batch_id BIGINT, {col} BIGINT")
-        return spark.read.parquet(path).groupBy("batch_id").agg(F.count(F.lit(1)).alias(col))
+        return table.groupBy("batch_id").agg(F.count(F.lit(1)).alias(col))
 
     return (enabled.join(counts("download_history", "download_rows"), "batch_id", "left")
             .join(counts("rating_history", "rating_rows"), "batch_id", "left")

@@ -5,8 +5,10 @@
 * `replace_table` writes a complete new version of a table into its own
   folder and then switches a one-line pointer file with a rename, so readers
   see either the old or the new version, never a half-written one.
-* `overwrite_partition` rewrites one partition of a partitioned table; a load
-  that is redone after a failure replaces its own earlier, partial output.
+* `replace_part` does the same for one numbered part of a table; a load that is
+  redone after a failure supersedes its own earlier output.
+
+No writer takes away files of an earlier run.
 
 Paths go through Hadoop's FileSystem API, so they may be local, HDFS or any
 object store Spark is configured for.
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
+PART = "load-"
 
 # Columns declared as timestamps in each history table.
 DOWNLOAD_HISTORY_TIMESTAMPS = ("date", "status", "release_date", "latest_date", "previous_date", "inserted_at")
@@ -96,17 +99,29 @@ def replace_table(df: DataFrame, path: str) -> str:
     return version
 
 
+def _current_folder(spark: SparkSession, path: str) -> str | None:
+    number = _last_commit(spark, path)
+    return f"{path}/{_read_text(spark, f'{path}/{POINTER}-{number}')}" if number else None
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed version; None if none was ever committed."""
-    number = _last_commit(spark, path)
-    version = _read_text(spark, f"{path}/{POINTER}-{number}") if number else None
-    return None if version is None else spark.read.parquet(f"{path}/{version}")
+    folder = _current_folder(spark, path)
+    return None if folder is None else spark.read.parquet(folder)
+
 
+def replace_part(df: DataFrame, path: str, part: int) -> None:
+    """Write `df` as the new content of one numbered part of the table at `path`."""
+    replace_table(df, f"{path}/{PART}{part}")
 
-def overwrite_partition(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions of `column` present in `df`."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame | None:
+    """All parts of a table, each in its newest committed version; None if it has none."""
+    fs, p, _ = _fs(spark, path)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    folders = [_current_folder(spark, f"{path}/{n}") for n in names if n.startswith(PART)]
+    folders = [f for f in folders if f is not None]
+    return spark.read.parquet(*folders) if folders else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -3,9 +3,10 @@
 Each job reads its table as a file stream, processes micro-batches and keeps
 its progress in a checkpoint folder, so a stopped job resumes where it left
 off. Outputs are written so that a replayed micro-batch replaces its own
-earlier output (rows land in a partition named after the batch id, written
-with dynamic overwrite) or, for keyed tables, is merged by key; either way a
-restart never loses or repeats rows.
+earlier output: its rows are a part of the table, numbered as the batch, of
+which the newest version counts. Keyed tables are kept as such parts too, each
+with the keys that its batch changed; readers take a key's newest row. So a batch
+writes only what it changed, and a restart never loses or repeats rows.
 
 The registered queries run their stream until every available file is
 processed (`availableNow`) and return the resulting table.
@@ -77,8 +78,8 @@ def rating_rows_of_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def start_rating_history(spark: SparkSession, root: str, out: str, available_now: bool = True):
     def load(batch: DataFrame, epoch: int) -> None:
         rows, rejected = rating_rows_of_pages(batch)
-        sinks.overwrite_partition(rows.withColumn("epoch", F.lit(epoch)), f"{out}/rating_history", "epoch")
-        sinks.overwrite_partition(rejected.withColumn("epoch", F.lit(epoch)), f"{out}/rejected", "epoch")
+        sinks.replace_part(rows, f"{out}/rating_history", epoch)
+        sinks.replace_part(rejected, f"{out}/rejected", epoch)
 
     w = read_stream(spark, root, "page_snapshots").writeStream.foreachBatch(load).option(
         "checkpointLocation", f"{out}/_checkpoint")
@@ -88,21 +89,26 @@ def start_rating_history(spark: SparkSession, root: str, out: str, available_now
 def stream_rating_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = _folder(spark, "stream-rating-history", out)
     _run(start_rating_history(spark, root, out))
-    if not sinks.path_exists(spark, f"{out}/rating_history"):
+    table = sinks.read_parts(spark, f"{out}/rating_history")
+    if table is None:
         return spark.createDataFrame([], "snapshot_id BIGINT, app_name STRING, item_seq INT, "
                                          "rating_history_date TIMESTAMP_NTZ, rating_moving_avg DOUBLE, "
                                          "rating_status STRING, inserted_at TIMESTAMP_NTZ")
-    return spark.read.parquet(f"{out}/rating_history").drop("epoch")
+    return table
 
 
 # --- keyed tables -----------------------------------------------------------------
 
-def merge_keyed(updates: DataFrame, table: str, keys: list[str]) -> None:
-    """Replace the rows of the updated keys in a versioned keyed table."""
-    spark = updates.sparkSession
-    current = sinks.read_current(spark, table)
-    merged = updates if current is None else current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    sinks.replace_table(merged, table)
+def write_changes(updates: DataFrame, table: str, epoch: int) -> None:
+    """Add the keys that a micro-batch changed, at most one row for each, to a keyed table."""
+    sinks.replace_part(updates.withColumn("epoch", F.lit(epoch).cast("bigint")), table, epoch)
+
+
+def read_keyed(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key."""
+    changes = sinks.read_parts(spark, table)
+    others = [c for c in changes.columns if c not in (*keys, "epoch")]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "epoch").alias("newest")).select(*keys, "newest.*")
 
 
 def start_latest_rating(spark: SparkSession, root: str, out: str, available_now: bool = True):
@@ -114,7 +120,7 @@ def start_latest_rating(spark: SparkSession, root: str, out: str, available_now:
     table = f"{out}/latest_rating"
 
     def load(batch: DataFrame, epoch: int) -> None:
-        merge_keyed(batch.select("app_name", "m.*"), table, ["app_name"])
+        write_changes(batch.select("app_name", "m.*"), table, epoch)
 
     w = best.writeStream.outputMode("update").foreachBatch(load).option("checkpointLocation", f"{out}/_checkpoint")
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -123,7 +129,7 @@ def start_latest_rating(spark: SparkSession, root: str, out: str, available_now:
 def stream_latest_rating(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = _folder(spark, "stream-latest-rating", out)
     _run(start_latest_rating(spark, root, out))
-    t = sinks.read_current(spark, f"{out}/latest_rating")
+    t = read_keyed(spark, f"{out}/latest_rating", ["app_name"])
     return t.where("valid").select("app_name", "rating_history_date", "rating_moving_avg", "inserted_at")
 
 
@@ -146,7 +152,7 @@ def start_install_milestones(spark: SparkSession, root: str, out: str, available
     table = f"{out}/install_milestones"
 
     def load(batch: DataFrame, epoch: int) -> None:
-        merge_keyed(batch, table, ["batch_id", "app_name"])
+        write_changes(batch, table, epoch)
 
     w = state.writeStream.outputMode("update").foreachBatch(load).option("checkpointLocation", f"{out}/_checkpoint")
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -155,6 +161,6 @@ def start_install_milestones(spark: SparkSession, root: str, out: str, available
 def stream_install_milestones(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = _folder(spark, "stream-install-milestones", out)
     _run(start_install_milestones(spark, root, out))
-    t = sinks.read_current(spark, f"{out}/install_milestones")
+    t = read_keyed(spark, f"{out}/install_milestones", ["batch_id", "app_name"])
     return t.where("present").select("batch_id", "app_name", "previous_date", "previous_installs",
                                       "latest_date", "latest_installs")

@@ -72,7 +72,7 @@ def test_resumed_load_equals_uninterrupted_load(spark, sf001):
     plan = P._chunk_plan(spark, seeds, broken, 4)
     lo, hi = plan[2]
     part = CL.download_history(CL.kept_changelog(e.where(P._in_chunk(lo, hi))), RUN_TS).withColumn("load_chunk", F.lit(2))
-    part.unionByName(part).write.mode("append").partitionBy("load_chunk").parquet(broken + "/download_history")
+    sinks.replace_part(part.unionByName(part), broken + "/download_history", 2)
     P.resumable_load(spark, seeds, e, p, broken, RUN_TS, chunks=4)
     P.resumable_load(spark, seeds, e, p, broken, RUN_TS, chunks=4)
     got = {r.batch_id: (r.download_rows, r.rating_rows) for r in P.loaded_counts(spark, seeds, broken).collect()}
