@@ -1,17 +1,15 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are compared as sets of tokens, a token being a word with the next four (or
-fewer at the end): single words are shared by too many unrelated lines.
-Each line's tokens are put in order of rarity, counted over the whole corpus. Two
-lines that are similar enough share a token among the first few in that order, so
-only these are joined on, and pairs that their sizes or the token's positions
-rule out are dropped before the sets are compared. A line goes if any earlier line, by document and position,
-is similar enough; equal sets are joined as one.
+Lines are compared as sets of words. Each line's words are put in order of
+rarity, counted over the whole corpus. Two lines that are similar enough share a
+word among the first few in that order, so only these are joined on, and pairs
+that their sizes, the word's positions or short sketches of their sets rule out
+are dropped before the sets are compared. A line goes if any earlier line, by
+document and position, is similar enough; equal sets are joined as one.
 
 In a large family of near copies nearly all lines resemble its first one. Every
-line is therefore compared first with the earliest line that shares a token with
-it, and only lines that this doesn't remove meet all other earlier ones. Most of
-those pairs are ruled out by short sketches of their sets before these are fetched.
+line is therefore compared first with the earliest line that shares a rare word
+with it, and only lines that this doesn't remove meet all other earlier ones.
 """
 
 from __future__ import annotations
@@ -21,11 +19,9 @@ from pyspark.sql import functions as F
 
 from apptrail.llm.tables import stored
 
-#: Words in a token, and least similarity in tenths.
-SHINGLE, TENTHS = 5, 8
-#: Size of a set's sketch, a power of two.
-SKETCH_LONGS = 4
-#: Tokens are counted in so many groups by their hash; a token ranks as its group.
+#: Least similarity in tenths.
+TENTHS = 8
+#: Words are counted in so many groups by their hash; a word ranks as its group.
 RARITY_GROUPS = 1 << 16
 WHITE_SPACE = r"[ \t-\r]+"
 
@@ -34,26 +30,18 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, WHITE_SPACE), "")
 
 
-def _tokens(words: Column) -> Column:
-    """Hash of each word with the next ones."""
-    return F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, SHINGLE))))
-
-
 def _group(h: Column) -> Column:
     return F.shiftrightunsigned(h, 48).cast("int")
 
 
 def rarity_ranks(docs: DataFrame) -> Column:
-    """For every group of tokens, the bits that turn its number into its rank, as a constant array.
+    """For every group of words, the bits that turn its number into its rank, as a constant array.
 
-    The group is the first 16 bits of a token's hash. With them replaced by the
-    rank, the rarest group's tokens come first in the order of signed numbers.
+    The group is the first 16 bits of a word's hash. With them replaced by the
+    rank, the rarest group's words come first in the order of signed numbers.
     """
-    w = F.col("w")
-    following = [F.slice(w, F.lit(k + 1), F.greatest(F.size(w), F.lit(1))).alias(f"w{k}") for k in range(1, SHINGLE)]
-    # Hashes the same words as _tokens, but in compiled code, as they are rows.
-    tokens = docs.select(F.split("text", WHITE_SPACE).alias("w")).select(F.explode(F.arrays_zip(w, *following)).alias("t"))
-    counts = {r.id: r.n for r in tokens.groupBy(_group(F.xxhash64("t")).alias("id")).agg(F.count("*").alias("n")).collect()}
+    words = docs.select(F.explode(F.split("text", WHITE_SPACE)).alias("w"))
+    counts = {r.id: r.n for r in words.groupBy(_group(F.xxhash64("w")).alias("id")).agg(F.count("*").alias("n")).collect()}
     bits = [0] * RARITY_GROUPS
     for rank, group in enumerate(sorted(range(RARITY_GROUPS), key=lambda g: (counts.get(g, 0), g))):
         top = (rank - RARITY_GROUPS // 2) % RARITY_GROUPS ^ group
@@ -61,84 +49,72 @@ def rarity_ranks(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, bits))), ",").cast("array<bigint>")
 
 
+def _parity_sketch(s: str) -> list[Column]:
+    """128 bits, each telling whether an odd number of a set's words falls on it.
+
+    Two sketches never differ in more bits than their sets differ in words.
+    """
+    bits = lambda half: F.expr(f"aggregate({s}, 0L, (a, h) -> a ^ shiftleft((shiftright(h, 6) & 1L) ^ {half}L, cast(h & 63L as int)))")
+    return [bits(half).alias(f"odd{half}") for half in (0, 1)]
+
+
 def line_sets(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its place, set size, set fingerprint and first tokens in order of rarity."""
+    """Every line with a word: its place, set size, set fingerprint, sketch and first words in order of rarity.
+
+    Of these words only half the hash is kept: a few unrelated ones may look
+    alike, which adds pairs to compare but loses none.
+    """
     ranks = rarity_ranks(docs)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "t"))
-    lines = lines.select("doc_id", "line", _words(F.col("t")).alias("w")).where(F.size("w") > 0)
-    lines = lines.select("doc_id", "line", _tokens(F.col("w")).alias("h"))
+    lines = lines.select("doc_id", "line", F.transform(_words(F.col("t")), lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") > 0)
     number = lambda h: h.bitwiseXOR(F.get(ranks, _group(h)))
     lines = lines.select("doc_id", "line", F.sort_array(F.transform(F.array_distinct("h"), number)).alias("s"))
     n = F.size("s")
     kept = n - F.ceil(n * TENTHS / 10).cast("int") + 1
-    return lines.select("doc_id", "line", n.alias("n"), F.xxhash64("s").alias("print"), F.slice("s", F.lit(1), kept).alias("rare"))
-
-
-def _may_match(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
-    """Length filter and positional filter for two sets that share a token at these positions."""
-    return (10 * F.least(n, other_n) >= TENTHS * F.greatest(n, other_n)) & (
-        (10 + TENTHS) * F.least(n - at, other_n - other_at) >= TENTHS * (n + other_n))
-
-
-def parity_sketches(sets: DataFrame) -> DataFrame:
-    """Per set 64 * SKETCH_LONGS bits, each telling whether an odd number of its tokens falls on it.
-
-    Two sketches never differ in more bits than their sets differ in tokens.
-    """
-    bit = lambda k: F.expr(f"if(shiftright(h, 6) & {SKETCH_LONGS - 1} = {k}, shiftleft(1L, cast(h & 63 as int)), 0L)")
-    return sets.select("print", F.explode("tokens").alias("h")).groupBy("print").agg(
-        *(F.bit_xor(bit(k)).alias(f"bits{k}") for k in range(SKETCH_LONGS)))
+    rare = F.transform(F.slice("s", F.lit(1), kept), lambda h: F.shiftright(h, 32).cast("int"))
+    return lines.select("doc_id", "line", n.alias("n"), F.xxhash64("s").alias("print"), *_parity_sketch("s"), rare.alias("rare"))
 
 
-def _sketches_allow(a: str, b: str) -> Column:
-    """Whether two sets, by their sketches, may differ in few enough tokens to be similar."""
-    differing = sum((F.bit_count(F.col(f"{a}.bits{k}").bitwiseXOR(F.col(f"{b}.bits{k}"))) for k in range(SKETCH_LONGS)), F.lit(0))
-    return (10 + TENTHS) * differing <= (10 - TENTHS) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+def _may_match(a: str, b: str) -> Column:
+    """Whether two sets that share a word may be similar by their sizes, the word's positions and their sketches."""
+    n, at, other_n, other_at = (F.col(f"{side}.{c}") for side in (a, b) for c in ("n", "at"))
+    differing = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("odd0", "odd1")), F.lit(0))
+    return ((10 * F.least(n, other_n) >= TENTHS * F.greatest(n, other_n))
+            & ((10 + TENTHS) * F.least(n - at, other_n - other_at) >= TENTHS * (n + other_n))
+            & ((10 + TENTHS) * differing <= (10 - TENTHS) * (n + other_n)))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Fingerprints `print` of the pairs (print, earlier) whose Jaccard similarity is high enough."""
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines `place` of the pairs (place, earlier) whose Jaccard similarity is high enough."""
     pairs = stored(pairs.distinct())
-    ends = stored(pairs.select("print").union(pairs.select("earlier")).distinct())
-    sets = sets.join(ends, "print", "leftsemi")
-    both = (pairs.join(sets, "print")
-            .join(sets.select(F.col("print").alias("earlier"), F.col("tokens").alias("others")), "earlier"))
-    common = F.size(F.array_intersect("tokens", "others"))
-    return both.where(10 * common >= TENTHS * (F.size("tokens") + F.size("others") - common)).select("print").distinct()
+    ends = pairs.select("place").union(pairs.select("earlier")).distinct()
+    wanted = stored(ends.groupBy("place.doc_id").agg(F.collect_list("place.line").alias("lines")))
+    held = docs.join(wanted, "doc_id").select("doc_id", F.split("text", "\n").alias("t"), F.explode("lines").alias("line"))
+    sets = held.select(F.struct("doc_id", "line").alias("place"), F.array_distinct(_words(F.get("t", F.col("line")))).alias("words"))
+    sets = stored(sets.dropDuplicates(["place"]))
+    both = pairs.join(sets, "place").join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier")
+    common = F.size(F.array_intersect("words", "others"))
+    return both.where(10 * common >= TENTHS * (F.size("words") + F.size("others") - common)).select("place").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line) of every line that an earlier one matches, lines counted from 0."""
     lines = stored(line_sets(docs))
-    first = F.struct("doc_id", "line")
-    sets = stored(lines.groupBy("print").agg(F.min(F.struct("doc_id", "line", "n", "rare")).alias("x")))
-    entries = sets.select("print", "x.n", F.posexplode("x.rare").alias("at", "token"))
-    # Most tokens occur in one line only, so these go before the entries get any wider.
-    recurring = stored(entries.groupBy("token").agg(F.count("*").alias("sharing")).where("sharing > 1").select("token"))
-    places = sets.select("print", F.struct("x.doc_id", "x.line").alias("first"))
-    entries = stored(stored(entries.join(recurring, "token")).join(places, "print"))
-    heads = stored(entries.groupBy("token").agg(F.min(F.struct("first", "print", "n", "at")).alias("head")))
-    shared = stored(entries.join(heads, "token"))
-    # The sets of all lines that share a rare token with another.
-    wanted = shared.select("print", "first.doc_id", "first.line").distinct().groupBy("doc_id").agg(
-        F.collect_list(F.struct("line", "print")).alias("lines"))
-    held = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("t"), F.explode("lines").alias("x"))
-    held = held.select("x.print", _words(F.get("t", F.col("x.line"))).alias("w"))
-    tokens = stored(held.select("print", F.array_distinct(_tokens(F.col("w"))).alias("tokens")).dropDuplicates(["print"]))
-
-    with_head = shared.where((F.col("print") != F.col("head.print")) & _may_match(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at")))
-    earliest = with_head.groupBy("print").agg(F.min(F.struct("head.first", "head.print")).alias("head"))
-    matched = stored(_similar(earliest.select("print", F.col("head.print").alias("earlier")), tokens))
-    others = shared.select("token", "print", "first", "n", "at").join(stored(parity_sketches(tokens)), "print")
-    left = others.join(matched, "print", "leftanti").alias("a")
-    pairs = left.join(others.alias("b"), "token").where(
-        (F.col("b.first") < F.col("a.first")) & _may_match(F.col("a.n"), F.col("a.at"), F.col("b.n"), F.col("b.at"))
-        & _sketches_allow("a", "b"))
-    more = stored(_similar(pairs.select("a.print", F.col("b.print").alias("earlier")), tokens))
+    place = F.struct("doc_id", "line").alias("place")
+    sets = stored(lines.groupBy("print").agg(F.min(F.struct("doc_id", "line", "n", "odd0", "odd1", "rare")).alias("x")).select("print", "x.*"))
+    # Smaller sets are similar to none but their equals.
+    entries = sets.where(10 * F.col("n") >= TENTHS * (F.col("n") + 1)).select(place, "n", "odd0", "odd1", F.posexplode("rare").alias("at", "word"))
+    heads = entries.groupBy("word").agg(F.min(F.struct("place", "n", "odd0", "odd1", "at")).alias("head"), F.count("*").alias("sharing"))
+    heads = heads.where("sharing > 1").select("word", "head")
+    with_head = entries.alias("a").join(heads, "word").where((F.col("head.place") < F.col("a.place")) & _may_match("a", "head"))
+    earliest = with_head.groupBy("a.place").agg(F.min("head.place").alias("earlier"))
+    matched = stored(_similar(earliest, docs))
+    left = entries.join(matched, "place", "leftanti").alias("a")
+    pairs = left.join(entries.alias("b"), "word").where((F.col("b.place") < F.col("a.place")) & _may_match("a", "b"))
+    more = stored(_similar(pairs.select("a.place", F.col("b.place").alias("earlier")), docs))
     near = matched.unionByName(more).withColumn("near", F.lit(True))
-    origin = sets.join(near, "print", "left").select(
-        F.col("print"), F.struct("x.doc_id", "x.line").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
-    return lines.join(origin, "print").where(F.col("near") | (first != F.col("first"))).select("doc_id", "line")
+    origin = sets.select("print", place).join(near, "place", "left").select("print", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
+    return lines.select("doc_id", "line", "print").join(origin, "print").where(F.col("near") | (place != F.col("first"))).select("doc_id", "line")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

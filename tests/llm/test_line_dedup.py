@@ -9,8 +9,7 @@ def brute_force(rows):
     for i, text in sorted(rows, key=lambda r: r[0]):
         kept, n, removed = [], 0, 0
         for line in text.split("\n") if text is not None else []:
-            words = re.findall(r"[^\x20\x09-\x0D]+", line)
-            words = {tuple(words[i:i + 5]) for i in range(len(words))}
+            words = set(re.findall(r"[^\x20\x09-\x0D]+", line))
             again = bool(words) and any(10 * len(words & s) >= 8 * len(words | s) for s in seen)
             n, removed = n + bool(words), removed + again
             if words:
@@ -38,3 +37,12 @@ def test_lines_equal_brute_force(spark):
     assert got.columns == ["doc_id", "text", "n_lines", "n_removed"]
     assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == brute_force(rows)
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_one_changed_word_does_not_hide_a_copy(spark):
+    # Lines made up for the test.
+    words = [f"word{i}" for i in range(12)]
+    copy = [*words[:6], "other", *words[7:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy) + "\nanother line")], "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in without_repeated_lines(docs).collect()}
+    assert got == {1: (" ".join(words), 0), 2: ("another line", 1)}
