@@ -3,9 +3,11 @@
 Pages that no rule covers are judged by their host. Trust starts at the hosts
 of allowed pages and follows links; distrust starts at the hosts of blocked
 pages and follows links backwards, because who links to bad hosts is suspect.
-Both are personalised PageRanks over the graph of hosts, so the work grows with
-the number of distinct host pairs and not with the number of links. A host is
-blocked if its distrust is above a floor and above its trust.
+Trust is divided among the hosts that a host links to. Distrust is not divided:
+each host takes it by the share of its own links that lead there, however many
+others link there too. Both spread over the graph of hosts, so the work grows
+with the number of distinct host pairs and not with the number of links. A host
+is blocked if its distrust is above a floor and above its trust.
 """
 
 from __future__ import annotations
@@ -53,13 +55,15 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
             .where((F.col("src") != "") & (F.col("src") != F.col("dst"))).groupBy("src", "dst").agg(F.count("*").alias("n")))
 
 
-def spread(seeds: DataFrame, links: DataFrame, steps: int = STEPS, follow: float = FOLLOW) -> DataFrame:
-    """Personalised PageRank (host, rank) that hosts receive over links, without a seed's own start value.
+def spread(seeds: DataFrame, links: DataFrame, steps: int = STEPS, follow: float = FOLLOW, whole: str = "src") -> DataFrame:
+    """Rank (host, rank) that hosts receive over links from src to dst, without a seed's own start value.
 
+    A link's weight is its share of all links of its `whole` end: with "src" this
+    is a personalised PageRank, with "dst" each host averages over its own links.
     A blocked path of a host therefore doesn't condemn the rest of the host by itself.
     """
-    out = links.groupBy("src").agg(F.sum("n").alias("total"))
-    shares = links.join(out, "src").select("src", "dst", (F.lit(follow) * F.col("n") / F.col("total")).alias("share")).checkpoint()
+    out = links.groupBy(whole).agg(F.sum("n").alias("total"))
+    shares = links.join(out, whole).select("src", "dst", (F.lit(follow) * F.col("n") / F.col("total")).alias("share")).checkpoint()
     start = seeds.select("host", F.lit(1.0 - follow).alias("rank")).checkpoint()
     ranks = start
     for step in range(steps):
@@ -77,7 +81,7 @@ def distrusted_hosts(judged: DataFrame, links: DataFrame) -> DataFrame:
     seeds = judged.where(F.col("verdict").isNotNull()).select("host", "verdict").distinct()
     trust = spread(seeds.where("verdict = 'allow'").select("host"), links).withColumnRenamed("rank", "trust")
     against = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-    distrust = spread(seeds.where("verdict = 'block'").select("host"), against).withColumnRenamed("rank", "distrust")
+    distrust = spread(seeds.where("verdict = 'block'").select("host"), against, whole="dst").withColumnRenamed("rank", "distrust")
     return (distrust.join(trust, "host", "left")
             .where((F.col("distrust") >= FLOOR * (1 - FOLLOW)) & (F.col("distrust") > F.coalesce("trust", F.lit(0.0)))).select("host"))
 

@@ -32,6 +32,14 @@ def test_rules_and_links_judge_pages(spark):
     assert uf.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_much_linked_blocked_host_condemns_all_that_link_to_it(spark):
+    # Pages made up for the test: 300 hosts link to one blocked host only, another host mostly to others.
+    rows = [(0, "http://bad.net/", None), (1, "http://list.test/", page("http://bad.net", *(f"http://h{i}.test" for i in range(99))))]
+    rows += [(i, f"http://farm{i}.test/", page("http://bad.net/x")) for i in range(2, 302)]
+    got = {r.page_id: r.verdict for r in uf.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: "allow" if i == 1 else "block" for i in range(302)}
+
+
 def test_ranks_equal_matrix_steps(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "c2", 5)]
     got = {r.host: r["rank"] for r in uf.spread(spark.createDataFrame([("a",)], "host string"),
