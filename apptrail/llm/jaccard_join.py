@@ -166,17 +166,18 @@ def frequent_grams(docs: DataFrame, words: int, percent: int) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, print) of every text."""
+    """(doc_id, row, n_shingles, print) of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch):
                 values, bounds = gram_sets(data, offsets, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(np.diff(bounds)), pa.array(set_prints(values, bounds).view(np.int64))],
-                    names=["doc_id", "n_shingles", "print"])
+                    [batch.column(0).slice(first, end - first), batch.column(1).slice(first, end - first),
+                     pa.array(np.diff(bounds)), pa.array(set_prints(values, bounds).view(np.int64))],
+                    names=["doc_id", "row", "n_shingles", "print"])
 
-    return map_batches(docs.select("doc_id", "text"), run,
-                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, print bigint")
+    return map_batches(docs.select("doc_id", "row", "text"), run,
+                       f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row bigint, n_shingles bigint, print bigint")
 
 
 def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -192,9 +193,9 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Dat
     pairs = members.join(sizes, "head").withColumn("part", part).select(
         "head", "print", F.explode(F.expr("sequence(0, parts - 1)")).alias("with"), "part")
     pairs = pairs.select("print", F.xxhash64("head", F.least("part", "with"), F.greatest("part", "with")).alias("group"))
-    first = sets.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    first = sets.where("n_shingles > 0").groupBy("print").agg(F.min(F.struct("doc_id", "row")).alias("x")).select("print", "x.*")
     wanted = stored(first.join(pairs.groupBy("print").agg(F.collect_list("group").alias("groups")), "print"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("print", "text", F.explode("groups").alias("group"))
+    texts = docs.join(wanted, ["doc_id", "row"]).select("print", "text", F.explode("groups").alias("group"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, {}
@@ -221,6 +222,16 @@ def set_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Dat
     return map_batches(texts.repartition("group").sortWithinPartitions("group"), run, "u bigint, v bigint")
 
 
+def text_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, row, n_shingles, class) of every text, `row` being its hash; linked texts have one class, those without words none."""
+    docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
+    sets = stored(document_sets(docs, words))
+    links = stored(set_links(docs, sets, words, percent))
+    classes = connected_components(links).select(F.col("id").alias("print"), F.col("component_id").alias("class"))
+    own = F.when(F.col("n_shingles") > 0, F.coalesce("class", "print"))
+    return stored(sets.join(classes, "print", "left").select("doc_id", "row", "n_shingles", own.alias("class")))
+
+
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: size of its n-gram set and the smallest doc_id that links reach from it, its own included.
 
@@ -228,11 +239,22 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     without words have no n-grams and link with nothing. Rows that repeat a
     doc_id are documents of their own that share its number.
     """
-    docs = docs.select("doc_id", "text")
-    sets = stored(document_sets(docs, words))
-    links = stored(set_links(docs, sets, words, percent))
-    classes = connected_components(links).select(F.col("id").alias("print"), F.col("component_id").alias("class"))
-    own = F.when(F.col("n_shingles") > 0, F.coalesce("class", "print"))
-    placed = stored(sets.join(classes, "print", "left").select("doc_id", "n_shingles", own.alias("class")))
+    placed = text_classes(docs, words, percent)
     smallest = placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each class of linked texts, that of the smallest doc_id; texts without words all stay.
+
+    Rows may repeat a doc_id, with the same text or with another.
+    """
+    placed = text_classes(docs, words, percent).where("class is not null")
+    texts = placed.groupBy("class", "doc_id", "row").agg(F.count("*").alias("copies"))
+    first = texts.groupBy("class").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    texts = texts.join(first, "class").select("doc_id", "row", "copies", (F.struct("doc_id", "row") == F.col("first")).alias("kept"))
+    others = stored(texts.where("not kept or copies > 1"))
+    repeated = stored(others.where("kept"))
+    same = lambda other: (docs.doc_id == other.doc_id) & (F.xxhash64(docs.text) == other.row)
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, same(others), "left_anti").unionByName(once)

@@ -57,5 +57,15 @@ def test_derived_overlaps_find_all_links():
             assert root[i] == root[j] or 100 * both < 90 * (len(a) + len(b) - both)
 
 
+def test_rows_that_repeat_a_doc_id_count_by_their_text(spark):
+    # Texts made up for the test: two unlike ones share number 1, and each has a near copy.
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    rows = [(1, a), (1, b), (1, a), (2, a + " more"), (3, b + " more"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.component_id) for r in jj.link_similar(docs).collect()) == [(1, 1)] * 3 + [(2, 1), (3, 1), (4, 4), (4, 4)]
+    kept = [tuple(r) for r in jj.without_similar(docs).collect()]
+    assert sorted(kept, key=str) == [(1, a), (1, b), (4, None), (4, None)]
+
+
 def test_no_rows(spark):
     assert jj.link_similar(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
