@@ -45,6 +45,9 @@ STARS_CELL_CLASS = "app-ratings-cell-stars"
 RATING_DATA_PATTERN = re.compile(r"var ratingHistoryData = (.*?);")
 # Characters a browser strips from both ends of an href before resolving it.
 URL_SPACE = "\t\n\x0c\r "
+SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
+# Host, path and the rest of a URL after its scheme.
+URL_PARTS = re.compile(r"([^/?#]*)([^?#]*)(.*)", re.DOTALL)
 
 
 class Element:
@@ -173,18 +176,42 @@ def strip_or_none(text: str):
     return t or None
 
 
+def without_dot_segments(path: str) -> str:
+    """A URL path with `.` and `..` resolved; empty segments are segments too."""
+    if "." not in path:
+        return path
+    parts = path.split("/")
+    kept = []
+    for i, part in enumerate(parts):
+        if part not in (".", ".."):
+            kept.append(part)
+            continue
+        if part == ".." and len(kept) > 1:
+            kept.pop()
+        if i == len(parts) - 1:
+            kept.append("")
+    return "/".join(kept)
+
+
 def resolve_link(page_url: str, href: str) -> str | None:
     """Absolute URL of a link as a browser resolves it; None if it has none.
 
-    Back slashes count as slashes, and `..` is resolved in absolute links too.
+    Back slashes count as slashes, repeated slashes in a path are kept, and `..`
+    is resolved in absolute links too, but never in a query.
     """
     href = href.strip(URL_SPACE)
-    end = min((i for i in (href.find("?"), href.find("#")) if i >= 0), default=len(href))
+    end = next((i for i, c in enumerate(href) if c in "?#"), len(href))
+    link, tail = href[:end].replace("\\", "/"), href[end:]
     try:
-        url = urljoin(page_url, href[:end].replace("\\", "/") + href[end:])
+        url = urljoin(page_url, link + tail)
         scheme, found, rest = url.partition("://")
-        host, slash, path = rest.partition("/")
-        return urljoin(f"{scheme}://{host}/", slash + path) if found and "/." in slash + path else url
+        if not found:
+            return url
+        host, path, rest = URL_PARTS.fullmatch(rest).groups()
+        if link and not link.startswith("//") and not SCHEME.match(link):
+            page_path = URL_PARTS.fullmatch(page_url.partition("://")[2])[2]
+            path = link if link[0] == "/" else (page_path.rpartition("/")[0] + "/" + link)
+        return f"{scheme}://{host}{without_dot_segments(path)}{rest}"
     except ValueError:
         return None
 

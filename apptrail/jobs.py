@@ -26,7 +26,7 @@ from apptrail.operators import loads as L
 from apptrail.operators import ratings as R
 from apptrail.operators.partitioning import ROW_KEYS, spread
 from apptrail.plans import run as P
-from apptrail.session import checkpoint_dir
+from apptrail.session import checkpoint_dir, materialised
 from apptrail.sources import sinks
 from apptrail.sources.tables import read_table as _read
 
@@ -207,9 +207,10 @@ def carry_forward_series(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_history_build(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, out: str | None = None) -> DataFrame:
     """Append the rating history of one run and the payloads it rejects; returns the history table."""
-    payloads, folder = _payloads(spark, root), _out(spark, "rating-history", out)
-    sinks.append_table(R.rejected_payloads(payloads, PAGE).withColumn("inserted_at", CL.ts_literal(run_ts)), f"{folder}/rejected")
-    history = sinks.declare_timestamps(R.rating_history(payloads, PAGE, run_ts).drop("point_seq"), sinks.RATING_HISTORY_TIMESTAMPS)
+    folder = _out(spark, "rating-history", out)
+    checked = materialised(R.checked_series(_payloads(spark, root), PAGE), "rating-series")
+    sinks.append_table(R.rejected_rows(checked, PAGE).withColumn("inserted_at", CL.ts_literal(run_ts)), f"{folder}/rejected")
+    history = sinks.declare_timestamps(R.history_rows(checked, PAGE, run_ts).drop("point_seq"), sinks.RATING_HISTORY_TIMESTAMPS)
     return sinks.append_and_read(history, f"{folder}/rating_history")
 
 

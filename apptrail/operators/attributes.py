@@ -93,11 +93,11 @@ def star_vote_summary(star_rows: DataFrame) -> DataFrame:
 
 def page_attributes(tiles_long: DataFrame, stars_long: DataFrame) -> DataFrame:
     """One row per page with a map of every tile and star_N value."""
-    entries = (tiles_long.select(*PAGE, F.col("tile_key").alias("k"), F.col("tile_value").alias("v"))
-               .unionByName(stars_long.select(*PAGE, F.col("star_key").alias("k"), F.col("vote").alias("v"))))
+    entries = (tiles_long.select(*PAGE, F.col("tile_key").alias("k"), F.col("tile_value").alias("v"), F.lit(False).alias("from_stars"))
+               .unionByName(stars_long.select(*PAGE, F.col("star_key").alias("k"), F.col("vote").alias("v"), F.lit(True).alias("from_stars"))))
     # A tile key can equal a star key; the star value is kept, as the star
     # columns are written after the tiles.
-    e = entries.groupBy(*PAGE, "k").agg(F.max_by("v", F.col("k").startswith("star_")).alias("v"))
+    e = entries.groupBy(*PAGE, "k").agg(F.max_by("v", "from_stars").alias("v"))
     return e.groupBy(*PAGE).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("attrs"))
 
 

@@ -105,12 +105,7 @@ def explode_series_items(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def rejection_reason(items: Column, parse_dates: bool) -> Column:
     """Why a decoded series cannot be loaded, NULL when it can."""
-    kinds = F.transform(items, lambda x: x["kind"])
-    first_str = F.array_position(kinds, "str")
-    pos = [F.array_position(kinds, k) for k in ("num", "obj")]
-    first_value = F.least(*[F.when(p > 0, p) for p in pos])
-    reason = (F.when(first_value.isNotNull() & ((first_str == 0) | (first_value < first_str)),
-                     "a number or object comes before any date")
+    reason = (F.when(F.get(items, F.lit(0))["kind"].isin("num", "obj"), "a number or object comes first, before any date")
               .when(F.exists(items, lambda x: x["no_annotation_key"]), "an object has no annotationText"))
     if parse_dates:
         reason = reason.when(F.exists(items, lambda x: (x["kind"] == "str") & C.is_bad_date(x["text_value"])),
@@ -147,39 +142,51 @@ def carry_forward(items: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def series_rows(df: DataFrame, keys: list[str], parse_dates: bool) -> DataFrame:
-    """Carried-forward rows of every loadable payload (raw date text kept)."""
-    d = with_rejection(df, parse_dates)
+def checked_series(df: DataFrame, keys: list[str], parse_dates: bool = True) -> DataFrame:
+    """Every payload decoded: its `items`, and the `reason` if they can't be loaded.
+
+    Jobs that need both the rows and the rejected payloads write this table once.
+    """
     # Copies of one payload share the window partition; they carry the same
     # values item for item, so interleaving them does not change any row.
-    d = d.withColumn("row_id", F.xxhash64("payload"))
-    # Rejected payloads explode to nothing. Folding the rejection into the
-    # generator instead of a filter keeps the optimizer from copying the whole
-    # decode into a pushed-down predicate.
-    loadable = F.when(F.col("reason").isNull(), F.col("items"))
-    ex = (d.select(*keys, "row_id", F.posexplode(loadable).alias("item_seq", "it"))
+    return with_rejection(df, parse_dates).select(
+        *keys, F.xxhash64("payload").alias("row_id"), "reason", "items")
+
+
+def carried_rows(checked: DataFrame, keys: list[str]) -> DataFrame:
+    """Carried-forward rows of every loadable payload (raw date text kept)."""
+    # Rejected payloads explode to nothing. From a filter, or a plain column here,
+    # Spark would derive a filter with copies of the whole decode in it.
+    items = F.when(F.col("reason").isNull(), F.col("items"))
+    ex = (checked.select(*keys, "row_id", F.posexplode(items).alias("item_seq", "it"))
           .select(*keys, "row_id", "item_seq", "it.*"))
     return carry_forward(ex, keys)
 
 
 def carry_forward_series(df: DataFrame, keys: list[str]) -> DataFrame:
-    r = series_rows(df, keys, parse_dates=False)
+    r = carried_rows(checked_series(df, keys, parse_dates=False), keys)
     return r.select(*keys, "item_seq", "date", "rating", "status")
 
 
+def history_rows(checked: DataFrame, keys: list[str], run_ts) -> DataFrame:
+    """Typed, stamped rating-history rows of checked series, one per item."""
+    return carried_rows(checked, keys).select(
+        *keys, "item_seq",
+        C.parse_date("date").alias("rating_history_date"),
+        F.col("rating").alias("rating_moving_avg"),
+        F.col("status").alias("rating_status"),
+        ts_literal(run_ts).alias("inserted_at"),
+        "point_seq")
+
+
 def rating_history(df: DataFrame, keys: list[str], run_ts) -> DataFrame:
     """Typed, stamped rating-history rows, one per series item."""
-    r = series_rows(df, keys, parse_dates=True)
-    return r.select(*keys, "item_seq",
-                    C.parse_date("date").alias("rating_history_date"),
-                    F.col("rating").alias("rating_moving_avg"),
-                    F.col("status").alias("rating_status"),
-                    ts_literal(run_ts).alias("inserted_at"),
-                    "point_seq")
+    return history_rows(checked_series(df, keys), keys, run_ts)
 
 
-def rejected_payloads(df: DataFrame, keys: list[str]) -> DataFrame:
-    return with_rejection(df).where(F.col("reason").isNotNull()).select(*keys, "reason")
+def rejected_rows(checked: DataFrame, keys: list[str]) -> DataFrame:
+    """The payloads of checked series that cannot be loaded, with the reason."""
+    return checked.select(*keys, F.explode(F.array_compact(F.array("reason"))).alias("reason"))
 
 
 def rating_points_last_row(df: DataFrame, keys: list[str], run_ts) -> DataFrame:

@@ -160,9 +160,10 @@ def load_histories(spark: SparkSession, entries: DataFrame, payloads: DataFrame,
     The tables have no key, so loading again appends again.
     """
     history = CL.download_history(CL.kept_changelog(entries), run_ts)
-    ratings = R.rating_history(payloads, PAGE, run_ts).drop("point_seq")
+    checked = materialised(R.checked_series(payloads, PAGE), "rating-series")
+    ratings = R.history_rows(checked, PAGE, run_ts).drop("point_seq")
     left_out = (CL.rejected_changelog_pages(entries).withColumn("table", F.lit("download_history"))
-                .unionByName(R.rejected_payloads(payloads, PAGE).withColumn("table", F.lit("rating_history")))
+                .unionByName(R.rejected_rows(checked, PAGE).withColumn("table", F.lit("rating_history")))
                 .withColumn("inserted_at", CL.ts_literal(run_ts)))
     paths = {name: f"{out}/{name}" for name in ("download_history", "rating_history", "rejected")}
     sinks.append_table(sinks.declare_timestamps(history, sinks.DOWNLOAD_HISTORY_TIMESTAMPS), paths["download_history"])

@@ -27,7 +27,7 @@ from apptrail.operators import changelog as CL
 from apptrail.operators import ratings as R
 from apptrail.operators.extract import is_detail_page, parse_details
 from apptrail.plans.run import page_reason
-from apptrail.session import checkpoint_dir
+from apptrail.session import checkpoint_dir, materialised
 from apptrail.sources import sinks
 from apptrail.sources.tables import SCHEMAS, table_path
 from apptrail.streaming import milestone_state
@@ -63,15 +63,17 @@ RATING_KEYS = ["snapshot_id", "app_name", "fetched_at"]
 def rating_rows_of_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rating rows, rejected pages) of a batch of app-page snapshots."""
     checked = page_reason(parse_details(pages.where(is_detail_page())))
-    good = checked.where(F.col("reason").isNull()).select(*RATING_KEYS, "payload")
-    rows = R.series_rows(good, RATING_KEYS, parse_dates=True).select(
+    # Written once, so that the pages of a batch are parsed once.
+    checked = materialised(checked.select(
+        *RATING_KEYS, F.xxhash64("payload").alias("row_id"), "reason", "items"), "parsed-pages")
+    rows = R.carried_rows(checked, RATING_KEYS).select(
         "snapshot_id", "app_name", "item_seq",
         F.col("date").alias("rating_history_date_text"), F.col("rating").alias("rating_moving_avg"),
         F.col("status").alias("rating_status"), F.col("fetched_at").alias("inserted_at"))
     rows = rows.withColumn("rating_history_date", C.parse_date("rating_history_date_text")).select(
         "snapshot_id", "app_name", "item_seq", "rating_history_date", "rating_moving_avg", "rating_status",
         "inserted_at")
-    rejected = checked.where(F.col("reason").isNotNull()).select("snapshot_id", "app_name", "reason")
+    rejected = R.rejected_rows(checked, ["snapshot_id", "app_name"])
     return rows, rejected
 
 

@@ -17,7 +17,8 @@ def test_literals(spark):
 def test_links_and_pages():
     base = "https://stats.example.net/dev/A/"
     links = {"http://[x/app": None, "..\\app\\b": "https://stats.example.net/dev/app/b", "../../app/c": "https://stats.example.net/app/c",
-             "https://h.test/a/../b?x=/../y": "https://h.test/b?x=/../y", "//h.test": "https://h.test", "": base}
+             "https://h.test/a/../b?x=/../y": "https://h.test/b?x=/../y", "//h.test": "https://h.test", "": base,
+             "https://h.test//app/../y": "https://h.test//y", "?q=/../x": base + "?q=/../x", "a//b/./c": base + "a//b/c"}
     assert {k: H.resolve_link(base, k) for k in links} == links
     bad = H.parse_detail("<p>x</p><![foo]>")
     assert not bad["html_ok"] and bad["error"]

@@ -39,7 +39,7 @@ def test_rows_golden(spark):
 def test_rejected_payloads(spark, text):
     df = payloads(spark, [text])
     assert R.rating_history(df, K, RUN_TS).count() == 0
-    assert R.rejected_payloads(df, K).count() == 1
+    assert R.rejected_rows(R.checked_series(df, K), K).count() == 1
 
 
 def test_lenient_literals(spark):
@@ -95,3 +95,22 @@ def test_stored_payloads_brute_force(spark, sf0001):
     got = {(r.batch_id, r.app_name, r.link_seq, r.item_seq): (r.date, r.rating, r.status)
            for r in R.carry_forward_series(p, K).collect()}
     assert got and all(want[k] == v for k, v in got.items())
+
+
+def test_only_a_leading_value_is_rejected(spark):
+    """A series that starts with a null has no date yet, but can be loaded."""
+    df = payloads(spark, ["[{values:[[null,4.5],['2020-01-01',4.3]]}]", "[{values:[[4.5],['2020-01-01',4.3]]}]"])
+    rows = R.rating_history(df, K, RUN_TS).orderBy("item_seq").collect()
+    day = dt.datetime(2020, 1, 1)
+    assert [(r.batch_id, r.rating_history_date, r.rating_moving_avg) for r in rows] == [
+        (0, None, None), (0, None, 4.5), (0, day, None), (0, day, 4.3)]
+
+
+def test_payloads_are_decoded_once(spark, sf0001, capsys):
+    """Neither output of a load copies the decode into a filter."""
+    from apptrail.sources.tables import read_table
+    checked = R.checked_series(read_table(spark, sf0001, "series_payloads"), K)
+    for frame in (R.rejected_rows(checked, K), R.history_rows(checked, K, RUN_TS)):
+        frame.explain("simple")
+        plan = capsys.readouterr().out
+        assert plan.count("from_json") == 1, plan
