@@ -23,11 +23,15 @@ from apptrail.operators import discovery as D
 from apptrail.operators import extract as X
 from apptrail.operators import forecast as FC
 from apptrail.operators import loads as L
+from apptrail.operators import milestone_forecast as MF
 from apptrail.operators import ratings as R
+from apptrail.operators import recrawl as RC
+from apptrail.operators import timelines as TL
 from apptrail.operators.partitioning import ROW_KEYS, spread
 from apptrail.plans import run as P
 from apptrail.session import checkpoint_dir, materialised
-from apptrail.sources import sinks
+from apptrail.sources import part_tables, sinks
+from apptrail.sources.tables import SCHEMAS
 from apptrail.sources.tables import read_table as _read
 
 PAGE = ["batch_id", "app_name", "link_seq"]
@@ -165,6 +169,20 @@ def approx_install_floor_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return AN.approx_install_floor_quantiles(CL.install_milestones(_kept(spark, root)))
 
 
+def store_absences(spark: SparkSession, root: str) -> DataFrame:
+    return TL.store_absences(_kept(spark, root))
+
+
+def forecast_next_milestone(spark: SparkSession, root: str, cutoff: str = "2020-01-01 00:00:00", horizon: int = 365) -> DataFrame:
+    """When each app will report its next install milestone, forecast from what came before the cutoff."""
+    return MF.forecast_next_milestone(CL.install_history(_kept(spark, root)), cutoff, horizon)
+
+
+def app_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return AN.app_catalogue(_kept(spark, root), _entries(spark, root), read_table(spark, root, "info_tiles"),
+                            read_table(spark, root, "star_rows"), _loads(spark, root))
+
+
 # --- tiles and stars --------------------------------------------------------
 
 def pivot_info_tiles(spark: SparkSession, root: str) -> DataFrame:
@@ -274,6 +292,34 @@ def upsert_rating_history(spark: SparkSession, root: str, run_ts: str = DEFAULT_
     return sinks.read_current(spark, path)
 
 
+def rating_history_current(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, table: str | None = None) -> DataFrame:
+    """Bring the keyed rating table up to date with this run; only buckets of rows that changed are written."""
+    merged = L.upsert_rating_history(_loads(spark, root), R.rating_history(_payloads(spark, root), PAGE, run_ts))
+    path = _out(spark, "rating-current", table)
+    part_tables.replace_changed_buckets(L.rating_history_current(merged), path, ["app_name", "rating_history_date"])
+    return part_tables.read_buckets(spark, path, SCHEMAS["rating_loads"])
+
+
+def compact_rating_history(spark: SparkSession, root: str, target: int = 128 << 20, table: str | None = None) -> DataFrame:
+    """Store the loads as parts of each load day, merge these into files near `target` bytes and read all back."""
+    path = _out(spark, "rating-parts", table)
+    part_tables.append_rows(_loads(spark, root).withColumn("load_day", F.to_date("inserted_at")), path, "load_day")
+    part_tables.merge_small_files(spark, path, SCHEMAS["rating_loads"], target)
+    return part_tables.read_rows(spark, path, SCHEMAS["rating_loads"])
+
+
+def release_rating_impact(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    return TL.release_rating_impact(_kept(spark, root), _loads(spark, root), days)
+
+
+def changelog_with_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return TL.changelog_with_ratings(_kept(spark, root), _loads(spark, root))
+
+
+def rating_level_shifts(spark: SparkSession, root: str, penalty: float = 0.1) -> DataFrame:
+    return TL.rating_level_shifts(_loads(spark, root), penalty)
+
+
 def forecast_rating_trend(spark: SparkSession, root: str, horizon: int = 4) -> DataFrame:
     """Rating forecast `horizon` weeks after each app's latest rated week."""
     return FC.forecast_rating_trend(_loads(spark, root), _kept(spark, root), horizon)
@@ -354,6 +400,19 @@ def parse_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     return P.parse_detail_pages(_snapshots(spark, root))
 
 
+def tile_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each app page's tiles showed over time, age warnings passed over."""
+    return TL.tile_value_history(_details(spark, root).where(RC.not_warned()))
+
+
+def refetch_plan(spark: SparkSession, root: str, run_ts: str = "2020-11-01 00:00:00", mean_days: float = 14.0) -> DataFrame:
+    return RC.refetch_plan(_snapshots(spark, root), run_ts, mean_days)
+
+
+def markup_drift(spark: SparkSession, root: str) -> DataFrame:
+    return RC.markup_drift(_snapshots(spark, root))
+
+
 # --- runs -------------------------------------------------------------------
 
 def scrape_run(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, out: str | None = None,

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptrail.functions import columns as C
-from apptrail.operators.changelog import CHANGELOG_KEPT_SQL, K, _SUMMARY_CTES, first_release, ts_literal
+from apptrail.operators.attributes import app_tile_profile, star_vote_summary
+from apptrail.operators.changelog import CHANGELOG_KEPT_SQL, K, _SUMMARY_CTES, first_release, install_milestones, ts_literal
+from apptrail.operators.loads import latest_rating_per_app
 from apptrail import DEFAULT_RUN_TS
+from apptrail.session import materialised
 
 
 
@@ -122,6 +125,26 @@ def installed_base_by_month(kept: DataFrame) -> DataFrame:
         "app_category", F.explode(F.sequence("month", end, F.expr("interval 1 month"))).alias("month"), "apps", "installs")
 
 
+def app_catalogue(kept: DataFrame, entries: DataFrame, tiles: DataFrame, stars: DataFrame, loads: DataFrame) -> DataFrame:
+    """One row per app and batch that any table knows, with what each of them tells.
+
+    Store profile and votes come from the app's last page that has them; the current
+    rating belongs to the app name, so every batch of the app shows it.
+    """
+    apps = entries.select(*K).union(tiles.select(*K)).union(stars.select(*K)).distinct()
+    releases = first_release(kept).select(*K, "release_date", "app_category")
+    milestones = install_milestones(kept).select(*K, "latest_date", "latest_installs")
+    last = lambda pages, *columns: pages.groupBy(*K).agg(F.max_by(F.struct(*columns), "link_seq").alias("p")).select(*K, "p.*")
+    out = (apps.join(releases, K, "left").join(milestones, K, "left")
+           .join(last(app_tile_profile(tiles), "avg_rating", "size_mb", "category", "price"), K, "left")
+           .join(last(star_vote_summary(stars), "total_votes", "avg_stars"), K, "left"))
+    # Written, as all batches of an app meet in one row of it.
+    ratings = materialised(latest_rating_per_app(loads).drop("inserted_at"), "latest-ratings")
+    return out.join(ratings, "app_name", "left").select(
+        *K, "release_date", "app_category", "latest_date", "latest_installs", "avg_rating", "size_mb", "category", "price",
+        "total_votes", "avg_stars", "rating_history_date", "rating_moving_avg")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the `changelog_entries` view.
 # ---------------------------------------------------------------------------

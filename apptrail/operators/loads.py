@@ -108,6 +108,15 @@ def upsert_rating_history(existing: DataFrame, new_rows: DataFrame) -> DataFrame
     return new.unionByName(kept)
 
 
+def rating_history_current(merged: DataFrame) -> DataFrame:
+    """One row per app and point date of each app's latest load, its rows of that date made one."""
+    latest = merged.groupBy("app_name").agg(F.max("inserted_at").alias("inserted_at"))
+    points = merged.join(materialised(latest, "latest-loads"), ["app_name", "inserted_at"]).where(F.col("rating_history_date").isNotNull())
+    return points.groupBy("app_name", "rating_history_date").agg(
+        F.max(F.when(~F.isnan("rating_moving_avg"), F.col("rating_moving_avg"))).alias("rating_moving_avg"),
+        F.max("rating_status").alias("rating_status"), F.max("inserted_at").alias("inserted_at"))
+
+
 def rating_load_revisions(loads: DataFrame) -> DataFrame:
     """Points that each reload of an app added, removed or restated against the load before it.
 

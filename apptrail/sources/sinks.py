@@ -77,7 +77,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
-def _last_commit(spark: SparkSession, path: str) -> int:
+def last_commit(spark: SparkSession, path: str) -> int:
     """Number of the newest committed version of the table at `path`, 0 if there is none."""
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
@@ -93,14 +93,14 @@ def replace_table(df: DataFrame, path: str) -> str:
     away, so a stop at any moment leaves the version before it in place.
     """
     spark, version = df.sparkSession, "v-" + uuid.uuid4().hex
-    number = _last_commit(spark, path) + 1
+    number = last_commit(spark, path) + 1
     df.write.parquet(f"{path}/{version}")
     _write_text(spark, f"{path}/{POINTER}-{number}", version)
     return version
 
 
 def _current_folder(spark: SparkSession, path: str) -> str | None:
-    number = _last_commit(spark, path)
+    number = last_commit(spark, path)
     return f"{path}/{_read_text(spark, f'{path}/{POINTER}-{number}')}" if number else None
 
 
@@ -124,6 +124,19 @@ def read_parts(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(*folders) if folders else None
 
 
+def data_files(spark: SparkSession, path: str, folder: str) -> list[tuple[str, int]]:
+    """Parquet files below a folder of the table at `path`: names relative to the table, and bytes."""
+    fs, p, jvm = _fs(spark, f"{path}/{folder}")
+    base = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)).toString() + "/"
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        name = f.getPath().toString()
+        if name.endswith(".parquet"):
+            found.append((name.removeprefix(base), f.getLen()))
+    return sorted(found)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from apptrail import jobs
-from apptrail.operators import analytics, attributes, changelog, components, discovery, loads
+from apptrail.operators import analytics, attributes, changelog, components, discovery, loads, timelines
 from conftest import duck, same_rows
 
 CASES = {
@@ -42,6 +42,8 @@ CASES = {
     "rating_gaps": loads.RATING_GAPS_SQL,
     "rating_load_revisions": loads.RATING_LOAD_REVISIONS_SQL,
     "installed_base_by_month": analytics.INSTALLED_BASE_BY_MONTH_SQL,
+    "release_rating_impact": timelines.RELEASE_RATING_IMPACT_SQL,
+    "changelog_with_ratings": timelines.CHANGELOG_WITH_RATINGS_SQL,
     "filter_enabled_seeds": discovery.FILTER_ENABLED_SEEDS_SQL,
     "resolve_seed_urls": discovery.RESOLVE_SEED_URLS_SQL,
     "latest_snapshot_per_url": discovery.LATEST_SNAPSHOT_PER_URL_SQL,
