@@ -17,6 +17,7 @@ from apptrail.llm import (
     quality_rules,
     suffix_levels,
     token_transducer,
+    tokenizer_alignment,
     url_filter,
 )
 
@@ -87,3 +88,8 @@ def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without 200-byte strings that occur elsewhere."""
     return suffix_levels.remove_recurring(read(spark, root, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary cover each other in every document."""
+    return tokenizer_alignment.align_tokenizers(read(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
