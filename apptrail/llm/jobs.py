@@ -14,6 +14,7 @@ from apptrail.llm import (
     jaccard_join,
     language_network,
     line_dedup,
+    personal_data,
     quality_rules,
     suffix_levels,
     token_transducer,
@@ -93,3 +94,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def align_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary cover each other in every document."""
     return tokenizer_alignment.align_tokenizers(read(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def find_document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return personal_data.find_personal_data(read(spark, root, "documents"))
