@@ -263,8 +263,10 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     nothing to learn and nothing to find.
     """
     marked = docs.where(F.col(text).rlike("[0-9@]") & (F.length(text) <= SAMPLE_CHARS))
-    sample = marked.select(F.col(text).alias("t")).orderBy(F.xxhash64("t"), "t").limit(SAMPLE)
-    field = learn_field([r.t for r in sample.collect()])
+    # Hashes are spread evenly, so about SAMPLE rows lie below this bound.
+    bound = min(int(-2**63 + 2**64 * SAMPLE / max(marked.count(), 1)), 2**63 - 1)
+    sample = marked.where(F.xxhash64(key, text) <= bound).select(F.col(text).alias("t")).limit(2 * SAMPLE)
+    field = learn_field(sorted(r.t for r in sample.collect()))
     kind = docs.schema[key].dataType.simpleString()
     counts = [f"n_{k}" for k in KINDS[:SECRET]]
 
