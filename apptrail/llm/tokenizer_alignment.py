@@ -35,7 +35,7 @@ from apptrail.llm.tables import stored
 from apptrail.llm.text_batches import text_slices
 
 PIECE = 64
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 #: Longer texts are encoded in parts, cut before single blanks, which no token crosses.
 PART_CHARS = 1 << 16
 #: Groups with more links than this are reduced to distinct ids before they are paired.
@@ -90,7 +90,7 @@ class Tokenizers:
         self.second_bytes = [bytes([int(s[3:5], 16)]) if self.second.is_byte(i) else s.replace("▁", " ").encode() for i, s in enumerate(spelt)]
         self.lengths = [np.array([len(s) for s in table], np.int64) for table in (self.first_bytes, self.second_bytes)]
 
-    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of both for a blank and the text; None if they don't spell it."""
         if not text:
             return None
@@ -104,7 +104,7 @@ class Tokenizers:
         raw = whole.encode("utf-8")
         if b"".join(map(self.first_bytes.__getitem__, a)) != raw or b"".join(map(self.second_bytes.__getitem__, b)) != raw:
             return None
-        return a, b
+        return np.array(a, np.int32), np.array(b, np.int32)
 
 
 @functools.lru_cache(maxsize=1)
@@ -139,9 +139,10 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.nd
 
 def align_texts(both: Tokenizers, texts: list[str | None], with_groups: bool) -> dict[str, list | np.ndarray]:
     """Counts and groups of each text, and the distinct linked pairs of all of them."""
-    ids, n = [both.encode(t or "") or ([], []) for t in texts], len(texts)
+    none = np.zeros(0, np.int32)
+    ids, n = [both.encode(t or "") or (none, none) for t in texts], len(texts)
     n_tokens = np.array([[len(a), len(b)] for a, b in ids], np.int64).reshape(n, 2)
-    a, b = (np.array([x for pair in ids for x in pair[side]], np.int64) for side in (0, 1))
+    a, b = (np.concatenate([none, *(pair[side] for pair in ids)]).astype(np.int64) for side in (0, 1))
     last = group_ends(*(np.cumsum(lengths[x]) for x, lengths in zip((a, b), both.lengths))) if len(a) else np.zeros(0, np.int64)
     ends = np.cumsum(both.lengths[0][a])[last]
     last_b = np.searchsorted(np.cumsum(both.lengths[1][b]), ends)
