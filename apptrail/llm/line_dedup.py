@@ -7,14 +7,17 @@ that their sizes, the word's positions or short sketches of their sets rule out
 are dropped before the sets are compared. A line goes if any earlier line, by
 document and position, is similar enough; equal sets are joined as one.
 
-In a large family of near copies nearly all lines resemble its first one. Every
-line is therefore compared first with the earliest line that shares a rare word
-with it, and only lines that this doesn't remove meet all other earlier ones.
+Words that few lines share join these lines directly. Where many lines share a word
+they may be a family of near copies, so each is compared with the earliest lines of the
+family that nothing has matched yet, ever more of them as long as that clears a good
+part. Only lines that are still left then meet all earlier ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptrail.llm.tables import stored
@@ -23,11 +26,22 @@ from apptrail.llm.tables import stored
 TENTHS = 8
 #: Words are counted in so many groups by their hash; a word ranks as its group.
 RARITY_GROUPS = 1 << 16
-WHITE_SPACE = r"[ \t-\r]+"
+#: More lines than these sharing a word are treated as a family.
+FEW = 32
+#: So many earliest lines of a family are compared with all others first.
+HEADS = 16
+#: White space within a line besides the blank.
+OTHER_SPACE = "\t\x0b\x0c\r"
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, WHITE_SPACE), "")
+    """Words of a line; splitting at one character needs no regular expression."""
+    has_other = reduce(Column.__or__, [line.contains(c) for c in OTHER_SPACE])
+    return F.split(F.when(has_other, F.translate(line, OTHER_SPACE, " " * len(OTHER_SPACE))).otherwise(line), " ")
+
+
+def _lines(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(*columns, F.posexplode(F.split("text", "\n")).alias("line", "t"))
 
 
 def _group(h: Column) -> Column:
@@ -40,7 +54,7 @@ def rarity_ranks(docs: DataFrame) -> Column:
     The group is the first 16 bits of a word's hash. With them replaced by the
     rank, the rarest group's words come first in the order of signed numbers.
     """
-    words = docs.select(F.explode(F.split("text", WHITE_SPACE)).alias("w"))
+    words = _lines(docs).select(F.explode(_words(F.col("t"))).alias("w"))
     counts = {r.id: r.n for r in words.groupBy(_group(F.xxhash64("w")).alias("id")).agg(F.count("*").alias("n")).collect()}
     bits = [0] * RARITY_GROUPS
     for rank, group in enumerate(sorted(range(RARITY_GROUPS), key=lambda g: (counts.get(g, 0), g))):
@@ -49,39 +63,44 @@ def rarity_ranks(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, bits))), ",").cast("array<bigint>")
 
 
-def _parity_sketch(s: str) -> list[Column]:
-    """128 bits, each telling whether an odd number of a set's words falls on it.
-
-    Two sketches never differ in more bits than their sets differ in words.
-    """
-    bits = lambda half: F.expr(f"aggregate({s}, 0L, (a, h) -> a ^ shiftleft((shiftright(h, 6) & 1L) ^ {half}L, cast(h & 63L as int)))")
-    return [bits(half).alias(f"odd{half}") for half in (0, 1)]
-
-
 def line_sets(docs: DataFrame) -> DataFrame:
     """Every line with a word: its place, set size, set fingerprint, sketch and first words in order of rarity.
 
     Of these words only half the hash is kept: a few unrelated ones may look
-    alike, which adds pairs to compare but loses none.
+    alike, which adds pairs to compare but loses none. The sketch has 64 bits, each
+    telling whether an odd number of the set's words falls on it, so two sketches never
+    differ in more bits than their sets differ in words.
     """
     ranks = rarity_ranks(docs)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "t"))
-    lines = lines.select("doc_id", "line", F.transform(_words(F.col("t")), lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") > 0)
-    number = lambda h: h.bitwiseXOR(F.get(ranks, _group(h)))
-    lines = lines.select("doc_id", "line", F.sort_array(F.transform(F.array_distinct("h"), number)).alias("s"))
+
+    def number(w: Column) -> Column:
+        h = F.xxhash64(w)
+        return h.bitwiseXOR(F.get(ranks, _group(h)))
+
+    words = F.array_distinct(F.array_remove(_words(F.col("t")), ""))
+    sets = _lines(docs, "doc_id").select("doc_id", "line", F.sort_array(F.transform(words, number)).alias("s"))
     n = F.size("s")
     kept = n - F.ceil(n * TENTHS / 10).cast("int") + 1
-    rare = F.transform(F.slice("s", F.lit(1), kept), lambda h: F.shiftright(h, 32).cast("int"))
-    return lines.select("doc_id", "line", n.alias("n"), F.xxhash64("s").alias("print"), *_parity_sketch("s"), rare.alias("rare"))
+    rare = F.transform(F.slice("s", F.lit(1), F.greatest(kept, F.lit(0))), lambda h: F.shiftright(h, 32).cast("int"))
+    sketch = F.expr("aggregate(s, 0L, (a, h) -> a ^ shiftleft(1L, cast(h & 63L as int)))")
+    # An array made of the columns is exploded, as a filter on the number of words would split every line twice.
+    row = F.struct(n.alias("n"), F.xxhash64("s").alias("print"), sketch.alias("odd"), rare.alias("rare"))
+    return sets.select("doc_id", "line", F.explode(F.filter(F.array(row), lambda r: r["n"] > 0)).alias("r")).select("doc_id", "line", "r.*")
+
 
+def _place(side: str) -> Column:
+    return F.struct(f"{side}.doc_id", f"{side}.line")
 
-def _may_match(a: str, b: str) -> Column:
-    """Whether two sets that share a word may be similar by their sizes, the word's positions and their sketches."""
-    n, at, other_n, other_at = (F.col(f"{side}.{c}") for side in (a, b) for c in ("n", "at"))
-    differing = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("odd0", "odd1")), F.lit(0))
-    return ((10 * F.least(n, other_n) >= TENTHS * F.greatest(n, other_n))
-            & ((10 + TENTHS) * F.least(n - at, other_n - other_at) >= TENTHS * (n + other_n))
-            & ((10 + TENTHS) * differing <= (10 - TENTHS) * (n + other_n)))
+
+def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pairs of lines that share a word and may be similar by their sizes, the word's positions and their sketches."""
+    n, at, odd, other_n, other_at, other_odd = (F.col(f"{side}.{c}") for side in "ab" for c in ("n", "at", "odd"))
+    pairs = later.alias("a").join(earlier.alias("b"), "word").where(
+        (10 * F.least(n, other_n) >= TENTHS * F.greatest(n, other_n))
+        & ((10 + TENTHS) * F.least(n - at, other_n - other_at) >= TENTHS * (n + other_n))
+        & ((10 + TENTHS) * F.bit_count(odd.bitwiseXOR(other_odd)) <= (10 - TENTHS) * (n + other_n))
+        & (_place("b") < _place("a")))
+    return pairs.select(_place("a").alias("place"), _place("b").alias("earlier"))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -89,32 +108,52 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = stored(pairs.distinct())
     ends = pairs.select("place").union(pairs.select("earlier")).distinct()
     wanted = stored(ends.groupBy("place.doc_id").agg(F.collect_list("place.line").alias("lines")))
-    held = docs.join(wanted, "doc_id").select("doc_id", F.split("text", "\n").alias("t"), F.explode("lines").alias("line"))
-    sets = held.select(F.struct("doc_id", "line").alias("place"), F.array_distinct(_words(F.get("t", F.col("line")))).alias("words"))
+    texts = docs.join(wanted, "doc_id").select("doc_id", "lines", F.split("text", "\n").alias("t"))
+    # The lines are taken out first, so that no row repeats a whole text.
+    held = texts.select("doc_id", F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("t", i).alias("t")))).alias("x"))
+    sets = held.select(F.struct("doc_id", "x.line").alias("place"), F.array_distinct(F.array_remove(_words(F.col("x.t")), "")).alias("words"))
     sets = stored(sets.dropDuplicates(["place"]))
     both = pairs.join(sets, "place").join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier")
     common = F.size(F.array_intersect("words", "others"))
-    return both.where(10 * common >= TENTHS * (F.size("words") + F.size("others") - common)).select("place").distinct()
+    return stored(both.where(10 * common >= TENTHS * (F.size("words") + F.size("others") - common)).select("place").distinct())
+
+
+def _without(entries: DataFrame, matched: DataFrame) -> DataFrame:
+    return entries.join(matched.select("place.doc_id", "place.line"), ["doc_id", "line"], "left_anti")
+
+
+def _similar_in_families(entries: DataFrame, left: DataFrame, docs: DataFrame) -> DataFrame:
+    """Lines of `left` with an earlier similar one in `entries`, where many lines share each word."""
+    matched, first = [], HEADS
+    by_place = Window.partitionBy("word").orderBy("doc_id", "line")
+    while True:
+        # At most `first` rows of a word leave each task for this.
+        heads = left.withColumn("rank", F.row_number().over(by_place)).where(F.col("rank") <= first).drop("rank")
+        found = _similar(_candidates(left, stored(heads)), docs)
+        matched.append(found)
+        rest = stored(_without(left, found))
+        n, before = rest.count(), left.count()
+        left, first = rest, HEADS * first
+        if n > 0.9 * before:
+            break
+    return reduce(DataFrame.union, matched, _similar(_candidates(left, entries), docs))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line) of every line that an earlier one matches, lines counted from 0."""
     lines = stored(line_sets(docs))
-    place = F.struct("doc_id", "line").alias("place")
-    sets = stored(lines.groupBy("print").agg(F.min(F.struct("doc_id", "line", "n", "odd0", "odd1", "rare")).alias("x")).select("print", "x.*"))
+    sets = stored(lines.groupBy("print").agg(F.min(F.struct("doc_id", "line", "n", "odd", "rare")).alias("x")).select("print", "x.*"))
     # Smaller sets are similar to none but their equals.
-    entries = sets.where(10 * F.col("n") >= TENTHS * (F.col("n") + 1)).select(place, "n", "odd0", "odd1", F.posexplode("rare").alias("at", "word"))
-    heads = entries.groupBy("word").agg(F.min(F.struct("place", "n", "odd0", "odd1", "at")).alias("head"), F.count("*").alias("sharing"))
-    heads = heads.where("sharing > 1").select("word", "head")
-    with_head = entries.alias("a").join(heads, "word").where((F.col("head.place") < F.col("a.place")) & _may_match("a", "head"))
-    earliest = with_head.groupBy("a.place").agg(F.min("head.place").alias("earlier"))
-    matched = stored(_similar(earliest, docs))
-    left = entries.join(matched, "place", "leftanti").alias("a")
-    pairs = left.join(entries.alias("b"), "word").where((F.col("b.place") < F.col("a.place")) & _may_match("a", "b"))
-    more = stored(_similar(pairs.select("a.place", F.col("b.place").alias("earlier")), docs))
-    near = matched.unionByName(more).withColumn("near", F.lit(True))
-    origin = sets.select("print", place).join(near, "place", "left").select("print", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
-    return lines.select("doc_id", "line", "print").join(origin, "print").where(F.col("near") | (place != F.col("first"))).select("doc_id", "line")
+    entries = sets.where(10 * F.col("n") >= TENTHS * (F.col("n") + 1)).select("doc_id", "line", "n", "odd", F.posexplode("rare").alias("at", "word"))
+    common = stored(entries.groupBy("word").agg(F.count("*").alias("lines")).where(F.col("lines") > FEW).select("word"))
+    few = entries.join(common, "word", "left_anti")
+    near = _similar(_candidates(few, few), docs)
+    families = stored(entries.join(common, "word", "left_semi"))
+    near = near.union(_similar_in_families(families, stored(_without(families, near)), docs)).distinct().select("place.*", F.lit(True).alias("near"))
+    firsts = sets.select("print", "doc_id", "line").join(near, ["doc_id", "line"], "left")
+    origin = firsts.select("print", F.struct("doc_id", "line").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
+    return lines.select("doc_id", "line", "print").join(origin, "print").where(
+        F.col("near") | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from apptrail.llm import line_dedup
 from apptrail.llm.line_dedup import without_repeated_lines
 
 
@@ -20,7 +23,9 @@ def brute_force(rows):
     return out
 
 
-def test_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("few", [1, 32])
+def test_lines_equal_brute_force(spark, monkeypatch, few):
+    monkeypatch.setattr(line_dedup, "FEW", few)
     rng = random.Random(9)
     some = lambda n: rng.choices(["the", "of", "and", "É"] + [f"w{i}" for i in range(60)], k=n)
     families = [some(n) for n in (1, 2, 4, 5, 9, 20, 40)]
@@ -46,3 +51,20 @@ def test_one_changed_word_does_not_hide_a_copy(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy) + "\nanother line")], "doc_id bigint, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in without_repeated_lines(docs).collect()}
     assert got == {1: (" ".join(words), 0), 2: ("another line", 1)}
+
+
+def test_work_on_a_template_grows_with_its_lines(spark, monkeypatch):
+    """Lines made up from a few variants of a template: pairs compared stay a small multiple of the lines."""
+    compared, similar = {}, line_dedup._similar
+
+    def counted(pairs, docs):
+        compared[n] = compared.get(n, 0) + pairs.distinct().count()
+        return similar(pairs, docs)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    rng = random.Random(4)
+    for n in (1000, 2000):
+        line = lambda: " ".join([f"t{i}" for i in range(10)] + [rng.choice("abcd") * 3 + str(i) for i in range(3)] + [f"x{rng.randrange(10**6)}"])
+        docs = spark.createDataFrame([(i, "\n".join(line() for _ in range(20))) for i in range(n // 20)], "doc_id bigint, text string")
+        assert without_repeated_lines(docs).selectExpr("sum(n_removed)").first()[0] > n * 0.8
+    assert compared[2000] < 3 * compared[1000] and compared[2000] < 40 * 2000
