@@ -134,7 +134,7 @@ def _similar_in_families(entries: DataFrame, left: DataFrame, docs: DataFrame) -
         rest = stored(_without(left, found))
         n, before = rest.count(), left.count()
         left, first = rest, HEADS * first
-        if n > 0.9 * before:
+        if n >= 0.9 * before:
             break
     return reduce(DataFrame.union, matched, _similar(_candidates(left, entries), docs))
 
