@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +25,12 @@ from apptrail.llm.tables import stored
 
 #: Least similarity in tenths.
 TENTHS = 8
-#: Words are counted in so many groups by their hash; a word ranks as its group.
-RARITY_GROUPS = 1 << 16
+#: Words are counted in 2 to the power of so many groups by their hash; a word is as rare as its group.
+GROUP_BITS = 21
+#: Rarity classes for each doubling of a count, and the most there are.
+PER_DOUBLING, CLASSES = 1.5, 64
 #: More lines than these sharing a word are treated as a family.
-FEW = 32
+FEW = 1000
 #: So many earliest lines of a family are compared with all others first.
 HEADS = 16
 #: White space within a line besides the blank.
@@ -45,43 +48,40 @@ def _lines(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _group(h: Column) -> Column:
-    return F.shiftrightunsigned(h, 48).cast("int")
+    return F.shiftrightunsigned(h, 64 - GROUP_BITS).cast("int")
 
 
-def rarity_ranks(docs: DataFrame) -> Column:
-    """For every group of words, the bits that turn its number into its rank, as a constant array.
-
-    The group is the first 16 bits of a word's hash. With them replaced by the
-    rank, the rarest group's words come first in the order of signed numbers.
-    """
+def rarity_classes(docs: DataFrame) -> Column:
+    """The class of every group of words as a constant array: 0 for words that occur once, more for common ones."""
     words = _lines(docs).select(F.explode(_words(F.col("t"))).alias("w"))
-    counts = {r.id: r.n for r in words.groupBy(_group(F.xxhash64("w")).alias("id")).agg(F.count("*").alias("n")).collect()}
-    bits = [0] * RARITY_GROUPS
-    for rank, group in enumerate(sorted(range(RARITY_GROUPS), key=lambda g: (counts.get(g, 0), g))):
-        top = (rank - RARITY_GROUPS // 2) % RARITY_GROUPS ^ group
-        bits[group] = (top - RARITY_GROUPS if top >= RARITY_GROUPS // 2 else top) << 48
-    return F.split(F.lit(",".join(map(str, bits))), ",").cast("array<bigint>")
+    counts = words.groupBy(_group(F.xxhash64("w")).alias("id")).agg(F.count("*").alias("n")).toPandas()
+    classes = np.zeros(1 << GROUP_BITS, np.int64)
+    classes[counts["id"]] = np.minimum(np.ceil(np.log2(counts["n"]) * PER_DOUBLING), CLASSES - 1)
+    return F.split(F.lit(",".join(map(str, classes.tolist()))), ",").cast("array<tinyint>")
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
     """Every line with a word: its place, set size, set fingerprint, sketch and first words in order of rarity.
 
     Of these words only half the hash is kept: a few unrelated ones may look
-    alike, which adds pairs to compare but loses none. The sketch has 64 bits, each
+    alike, which adds pairs to compare but loses none. Words that occur once in the whole
+    corpus keep their position but are null: no other line has them. The sketch has 64 bits, each
     telling whether an odd number of the set's words falls on it, so two sketches never
     differ in more bits than their sets differ in words.
     """
-    ranks = rarity_ranks(docs)
+    classes = rarity_classes(docs)
 
     def number(w: Column) -> Column:
+        # Six bits of class, then the hash: the rarest words come first in the order of signed numbers.
         h = F.xxhash64(w)
-        return h.bitwiseXOR(F.get(ranks, _group(h)))
+        return F.shiftleft(F.get(classes, _group(h)).cast("bigint") - CLASSES // 2, 58).bitwiseOR(F.shiftrightunsigned(h, 6))
 
     words = F.array_distinct(F.array_remove(_words(F.col("t")), ""))
     sets = _lines(docs, "doc_id").select("doc_id", "line", F.sort_array(F.transform(words, number)).alias("s"))
     n = F.size("s")
     kept = n - F.ceil(n * TENTHS / 10).cast("int") + 1
-    rare = F.transform(F.slice("s", F.lit(1), F.greatest(kept, F.lit(0))), lambda h: F.shiftright(h, 32).cast("int"))
+    rare = F.transform(F.slice("s", F.lit(1), F.greatest(kept, F.lit(0))),
+                       lambda h: F.when(F.shiftright(h, 58) > -CLASSES // 2, F.shiftright(F.shiftleft(h, 32), 32).cast("int")))
     sketch = F.expr("aggregate(s, 0L, (a, h) -> a ^ shiftleft(1L, cast(h & 63L as int)))")
     # An array made of the columns is exploded, as a filter on the number of words would split every line twice.
     row = F.struct(n.alias("n"), F.xxhash64("s").alias("print"), sketch.alias("odd"), rare.alias("rare"))
@@ -144,7 +144,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(line_sets(docs))
     sets = stored(lines.groupBy("print").agg(F.min(F.struct("doc_id", "line", "n", "odd", "rare")).alias("x")).select("print", "x.*"))
     # Smaller sets are similar to none but their equals.
-    entries = sets.where(10 * F.col("n") >= TENTHS * (F.col("n") + 1)).select("doc_id", "line", "n", "odd", F.posexplode("rare").alias("at", "word"))
+    entries = sets.where(10 * F.col("n") >= TENTHS * (F.col("n") + 1)).select("doc_id", "line", "n", "odd", F.posexplode("rare").alias("at", "word")).where("word is not null")
     common = stored(entries.groupBy("word").agg(F.count("*").alias("lines")).where(F.col("lines") > FEW).select("word"))
     few = entries.join(common, "word", "left_anti")
     near = _similar(_candidates(few, few), docs)

@@ -23,7 +23,7 @@ def brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("few", [1, 32])
+@pytest.mark.parametrize("few", [1, 1000])
 def test_lines_equal_brute_force(spark, monkeypatch, few):
     monkeypatch.setattr(line_dedup, "FEW", few)
     rng = random.Random(9)
@@ -62,6 +62,7 @@ def test_work_on_a_template_grows_with_its_lines(spark, monkeypatch):
         return similar(pairs, docs)
 
     monkeypatch.setattr(line_dedup, "_similar", counted)
+    monkeypatch.setattr(line_dedup, "FEW", 32)
     rng = random.Random(4)
     for n in (1000, 2000):
         line = lambda: " ".join([f"t{i}" for i in range(10)] + [rng.choice("abcd") * 3 + str(i) for i in range(3)] + [f"x{rng.randrange(10**6)}"])
