@@ -26,7 +26,7 @@ from apptrail.llm.tables import stored
 #: Least similarity in tenths.
 TENTHS = 8
 #: Words are counted in 2 to the power of so many groups by their hash; a word is as rare as its group.
-GROUP_BITS = 21
+GROUP_BITS = 19
 #: Rarity classes for each doubling of a count, and the most there are.
 PER_DOUBLING, CLASSES = 1.5, 64
 #: More lines than these sharing a word are treated as a family.
