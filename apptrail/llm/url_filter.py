@@ -20,9 +20,10 @@ from apptrail.session import checkpoint_dir
 #: (verdict, host and path). A rule fits a host and all its subdomains, for paths that start like its own.
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 FOLLOW = 0.85
-STEPS = 8
 #: Least distrust that blocks a host, in shares of one seed host's start value.
 FLOOR = 0.02
+#: Ranks have settled when a step moves none by more than this.
+SETTLED = FLOOR * (1 - FOLLOW) / 100
 
 LINKED_HOST = r"""(?i)\shref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -55,22 +56,30 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
             .where((F.col("src") != "") & (F.col("src") != F.col("dst"))).groupBy("src", "dst").agg(F.count("*").alias("n")))
 
 
-def spread(seeds: DataFrame, links: DataFrame, steps: int = STEPS, follow: float = FOLLOW, whole: str = "src") -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, steps: int | None = None, follow: float = FOLLOW, whole: str = "src") -> DataFrame:
     """Rank (host, rank) that hosts receive over links from src to dst, without a seed's own start value.
 
     A link's weight is its share of all links of its `whole` end: with "src" this
     is a personalised PageRank, with "dst" each host averages over its own links.
     A blocked path of a host therefore doesn't condemn the rest of the host by itself.
+    Without a number of steps, ranks spread until they settle.
     """
     out = links.groupBy(whole).agg(F.sum("n").alias("total"))
     shares = links.join(out, whole).select("src", "dst", (F.lit(follow) * F.col("n") / F.col("total")).alias("share")).checkpoint()
     start = seeds.select("host", F.lit(1.0 - follow).alias("rank")).checkpoint()
-    ranks = start
-    for step in range(steps):
+    ranks, step = start, 0
+    while True:
+        step += 1
         moved = shares.join(ranks, shares.src == ranks.host).select(F.col("dst").alias("host"), (F.col("share") * F.col("rank")).alias("rank"))
-        reached = moved.unionByName(start) if step < steps - 1 else moved
-        ranks = reached.groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
-    return ranks
+        moved = moved.groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
+        if step == steps:
+            return moved
+        reached = moved.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
+        if steps is None:
+            change = reached.unionByName(ranks.withColumn("rank", -F.col("rank"))).groupBy("host").agg(F.abs(F.sum("rank")).alias("change"))
+            if (change.agg(F.max("change")).first()[0] or 0.0) <= SETTLED:
+                return moved
+        ranks = reached
 
 
 def distrusted_hosts(judged: DataFrame, links: DataFrame) -> DataFrame:

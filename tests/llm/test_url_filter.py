@@ -52,3 +52,11 @@ def test_ranks_equal_matrix_steps(spark):
             new[dst] = new.get(dst, 0) + 0.85 * ranks.get(src, 0) * n / total
         ranks = {h: r for h, r in new.items() if r}
     assert {h: round(r, 12) for h, r in got.items() if r} == {h: round(r, 12) for h, r in ranks.items()}
+
+
+def test_distrust_reaches_the_end_of_a_chain(spark):
+    # Pages made up for the test: each host links to the next one, the last to a blocked one.
+    rows = [(i, f"http://h{i}.test/", page(f"http://h{i + 1}.test/" if i < 15 else "http://bad.net/")) for i in range(1, 16)]
+    rows += [(0, "http://bad.net/", None), (99, "http://clean.test/", page("http://other.test/"))]
+    got = {r.page_id: r.verdict for r in uf.judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: "block" for i in range(16)} | {99: "allow"}
