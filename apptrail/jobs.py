@@ -173,6 +173,10 @@ def store_absences(spark: SparkSession, root: str) -> DataFrame:
     return TL.store_absences(_kept(spark, root))
 
 
+def time_to_installs(spark: SparkSession, root: str) -> DataFrame:
+    return TL.time_to_installs(_kept(spark, root))
+
+
 def forecast_next_milestone(spark: SparkSession, root: str, cutoff: str = "2020-01-01 00:00:00", horizon: int = 365) -> DataFrame:
     """When each app will report its next install milestone, forecast from what came before the cutoff."""
     return MF.forecast_next_milestone(CL.install_history(_kept(spark, root)), cutoff, horizon)
@@ -405,6 +409,14 @@ def tile_value_history(spark: SparkSession, root: str) -> DataFrame:
     return TL.tile_value_history(_details(spark, root).where(RC.not_warned()))
 
 
+def download_history_current(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Bring the keyed table of changelog entries up to date with all stored pages."""
+    pages = P.page_reason(_details(spark, root).where(RC.not_warned())).where(F.col("reason").isNull())
+    current, path = TL.download_history_current(pages), _out(spark, "download-current", table)
+    part_tables.replace_changed_buckets(current, path, ["requested_url", "date", "description"])
+    return part_tables.read_buckets(spark, path, current.schema)
+
+
 def refetch_plan(spark: SparkSession, root: str, run_ts: str = "2020-11-01 00:00:00", mean_days: float = 14.0) -> DataFrame:
     return RC.refetch_plan(_snapshots(spark, root), run_ts, mean_days)
 

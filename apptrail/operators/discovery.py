@@ -9,12 +9,18 @@ parsed where they are read and joined afterwards, so no HTML is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptrail import DEFAULT_BASE_URL
 from apptrail.functions import columns as C
 from apptrail.operators.extract import parse_listings
+from apptrail.session import materialised
+
+#: Snapshot ids that may be sent to every task, 8 bytes each.
+MOST_SENT = 2_000_000
 
 
 def filter_enabled_seeds(seeds: DataFrame) -> DataFrame:
@@ -47,12 +53,19 @@ def latest_snapshot_per_url(snapshots: DataFrame) -> DataFrame:
     return m.select("requested_url", "m.snapshot_id", "m.fetched_at", "m.status_code", "n_fetches")
 
 
-def current_pages(parsed: DataFrame, snapshots: DataFrame, urls: DataFrame) -> DataFrame:
-    """The rows of `parsed` made from the current snapshot of each URL in `urls.url`."""
+def current_pages(parse: Callable[[DataFrame], DataFrame], snapshots: DataFrame, urls: DataFrame) -> DataFrame:
+    """What `parse` makes of the current snapshot of each URL in `urls.url`.
+
+    As long as the list of current snapshots is short enough to be sent to every
+    task, others are dropped before parsing; beyond that, parsed rows are joined,
+    so that no page text is shuffled.
+    """
     wanted = urls.select(F.col("url").alias("requested_url")).distinct()
     slim = snapshots.select("requested_url", "fetched_at", "snapshot_id").join(wanted, "requested_url", "left_semi")
-    ids = latest_snapshot_per_url(slim.withColumn("status_code", F.lit(0))).select("snapshot_id")
-    return parsed.join(ids, "snapshot_id", "left_semi")
+    ids = materialised(latest_snapshot_per_url(slim.withColumn("status_code", F.lit(0))).select("snapshot_id"), "current-snapshots")
+    if ids.count() <= MOST_SENT:
+        return parse(snapshots.join(F.broadcast(ids), "snapshot_id", "left_semi"))
+    return parse(snapshots).join(ids, "snapshot_id", "left_semi")
 
 
 def listing_seeds(seeds: DataFrame, base: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -66,8 +79,8 @@ def seed_links(seeds: DataFrame, snapshots: DataFrame, base: str = DEFAULT_BASE_
     """One row per enabled seed and app link of its current listing page."""
     ls = listing_seeds(seeds, base)
     # A listing URL begins with `base`, so no other page can be a seed's listing.
-    listings = parse_listings(snapshots.where(F.col("requested_url").startswith(base)))
-    pages = current_pages(listings, snapshots, ls.select(F.col("listing_url").alias("url")))
+    listings = snapshots.where(F.col("requested_url").startswith(base))
+    pages = current_pages(parse_listings, listings, ls.select(F.col("listing_url").alias("url")))
     parsed = pages.select(F.col("requested_url").alias("listing_url"), "links")
     return (ls.join(parsed, "listing_url")
             .select("batch_id", F.posexplode("links").alias("link_seq", "l"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from apptrail.functions import columns as C
 from apptrail.functions import level_cuts
-from apptrail.operators.changelog import K
+from apptrail.operators.changelog import K, first_release
 from apptrail.operators.loads import dedupe_rating_loads
 from apptrail.operators.ranking import balanced_row_number
 from apptrail.session import materialised
@@ -142,6 +142,49 @@ def store_absences(kept: DataFrame, removed: str = "Removed from the store", bac
     return opened.select(*K, "removed_date", "returned_date", C.whole_days("removed_date", "returned_date").alias("days"))
 
 
+def time_to_installs(kept: DataFrame) -> DataFrame:
+    """Median days from release to each install level of a category, by the product-limit estimate.
+
+    Apps that haven't reached a level count as waiting until their last entry.
+    """
+    releases = first_release(kept).where(F.col("release_date").isNotNull()).select(*K, "app_category", "release_date")
+    floor = C.digits_floor(C.strip(C.installs_bucket("installs")))
+    seen = kept.where(F.col("date_ts").isNotNull()).groupBy(*K).agg(F.max("date_ts").alias("last_date"))
+    steps = (kept.where(F.col("date_ts").isNotNull()).select(*K, "date_ts", floor.alias("floor")).where(F.col("floor").isNotNull())
+             .groupBy(*K, "floor").agg(F.min("date_ts").alias("on")).groupBy(*K).agg(F.collect_list(F.struct("floor", "on")).alias("steps")))
+    apps = materialised(releases.join(seen, K).join(steps, K, "left"), "app-milestones")
+    levels = apps.select("app_category", F.explode("steps.floor").alias("floor")).groupBy("app_category").agg(F.collect_set("floor").alias("levels"))
+    asked = apps.join(levels.withColumnRenamed("app_category", "category"), F.col("app_category").eqNullSafe(F.col("category")))
+    reached_on = F.array_min(F.transform(F.filter("steps", lambda s: s["floor"] >= F.col("installs_floor")), lambda s: s["on"]))
+    waits = asked.select("app_category", "release_date", "last_date", "steps", F.explode("levels").alias("installs_floor")).withColumn("on", reached_on).select(
+        "app_category", "installs_floor", F.col("on").isNotNull().alias("reached"),
+        F.greatest(C.whole_days("release_date", F.coalesce("on", "last_date")), F.lit(0)).alias("wait"))
+    level = ["app_category", "installs_floor"]
+    days = waits.groupBy(*level, "wait").agg(F.count("*").alias("n"), F.count_if("reached").alias("got"))
+    w = Window.partitionBy(*level)
+    waiting = F.sum("n").over(w.orderBy(F.col("wait").desc()))
+    left = F.product(1 - F.col("got") / F.col("waiting")).over(w.orderBy("wait"))
+    return (days.withColumn("waiting", waiting).withColumn("left", left).groupBy(*level)
+            .agg(F.sum("n").alias("apps"), F.sum("got").alias("reached"), F.min(F.when(F.col("left") <= 0.5 + 1e-9, F.col("wait"))).alias("median_days")))
+
+
+def download_history_current(pages: DataFrame) -> DataFrame:
+    """Every changelog entry that a page ever showed, once, with when it was seen first and last.
+
+    `pages` holds good parsed pages. An entry is gone if the URL's last page lacks it.
+    """
+    seen = F.struct("fetched_at", "snapshot_id", "app_name")
+    pages = materialised(pages.select("requested_url", seen.alias("seen"), "changelog"), "good-pages")
+    last = materialised(pages.groupBy("requested_url").agg(F.max("seen").alias("newest")), "last-pages")
+    entries = pages.select("requested_url", "seen", F.explode("changelog").alias("e")).groupBy(
+        "requested_url", C.parse_date("e.date").alias("date"), F.col("e.description").alias("description")).agg(
+        F.min("seen.fetched_at").alias("first_seen"), F.max("seen").alias("last"))
+    return entries.join(last, "requested_url").select(
+        "requested_url", "date", "description", "last.app_name", C.extract_installs("description").alias("installs"),
+        C.extract_version("description").alias("update"), "first_seen", F.col("last.fetched_at").alias("last_seen"),
+        (F.col("last.snapshot_id") != F.col("newest.snapshot_id")).alias("gone"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over `changelog_entries` and `rating_loads`.
 # ---------------------------------------------------------------------------

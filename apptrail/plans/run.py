@@ -80,7 +80,7 @@ def scrape_run(spark: SparkSession, seeds: DataFrame, snapshots: DataFrame, out:
     """
     # The links and the parsed, linked pages are written once; every later step reads them.
     links = materialised(seed_links(seeds, snapshots, base), "app-links")
-    pages = current_pages(parse_details(snapshots), snapshots, links.select(F.col("app_url").alias("url")))
+    pages = current_pages(parse_details, snapshots, links.select(F.col("app_url").alias("url")))
     checked = page_reason(pages).drop("series", "points", "items")
     # An age warning was stored in place of the app page.
     checked = checked.withColumn("reason", F.when(
@@ -137,7 +137,7 @@ def run_page_ledger(seeds: DataFrame, snapshots: DataFrame, base: str = DEFAULT_
     needed = materialised(listings.unionByName(links.select("batch_id", "link_seq", F.col("app_url").alias("url")),
                                                allowMissingColumns=True), "needed-pages")
     warned = F.coalesce(F.col("final_url").contains("mature-warning"), F.lit(False))
-    pages = page_reason(current_pages(parse_details(snapshots), snapshots, needed)).select(
+    pages = page_reason(current_pages(parse_details, snapshots, needed)).select(
         F.col("requested_url").alias("url"), "snapshot_id", "html_ok", warned.alias("warned"), F.col("reason").isNotNull().alias("bad"))
     linked = F.col("link_seq") >= 0
     outcome = (F.when(F.col("url").isNull(), "bad_url")

@@ -9,6 +9,8 @@ Files that are no longer listed stay where they are.
 * `merge_small_files` joins small files into files of about a target size.
 * `replace_changed_buckets` keeps a table with a key and writes only buckets of rows
   that differ from what the table holds.
+* `write_epoch` keeps what each micro-batch of a stream adds, and `merge_epochs` makes
+  one part of old ones.
 """
 
 from __future__ import annotations
@@ -135,3 +137,31 @@ def read_buckets(spark: SparkSession, path: str, schema) -> DataFrame:
     """The rows of a table with a key."""
     folders = [f"{path}/{x['folder']}" for x in listed(spark, path).values()]
     return spark.read.schema(schema).parquet(*folders).select(*schema.names) if folders else spark.createDataFrame([], schema)
+
+
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """What one micro-batch adds; a batch that is run again replaces what it added before."""
+    folder = f"epoch-{epoch}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    commit(df.sparkSession, path, lambda held: held | {str(epoch): {"folder": folder}})
+
+
+def read_epochs(spark: SparkSession, path: str, epochs: list[str] | None = None) -> DataFrame | None:
+    """The rows of all micro-batches, or of the given ones; None if there are none."""
+    held = listed(spark, path)
+    folders = [f"{path}/{held[e]['folder']}" for e in (held if epochs is None else epochs)]
+    return spark.read.parquet(*folders) if folders else None
+
+
+def merge_epochs(spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], most: int = 32) -> bool:
+    """Once more than `most` parts have gathered, replace all but the newest by what `combine` makes of them.
+
+    The newest stays, as a restarted stream may run its last micro-batch again.
+    """
+    *old, _ = sorted(listed(spark, path), key=int) or [None]
+    if len(old) < most:
+        return False
+    folder = f"merged-{uuid.uuid4().hex}"
+    combine(read_epochs(spark, path, old)).write.parquet(f"{path}/{folder}")
+    commit(spark, path, lambda held: {e: x for e, x in held.items() if e not in old} | {old[-1]: {"folder": folder}})
+    return True
