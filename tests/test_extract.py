@@ -134,13 +134,10 @@ def test_round_trip_from_tables(spark, sf0001):
     assert got.exceptAll(want).count() == 0
 
 
-def test_stored_tables_agree_with_pages(spark, sf001):
-    """Tiles parsed from the stored pages equal the stored tile rows of the same pages."""
-    s = read_table(spark, sf001, "page_snapshots")
-    parsed = X.detail_pages(s.where(F.col("html").isNotNull()))
-    assert parsed.count() > 0
-    tiles = X.extract_info_tiles(parsed)
-    assert tiles.where(F.col("tile_key").contains(".")).count() == 0
+def test_tile_keys_of_stored_pages_are_clean(spark, sf001):
+    pages = read_table(spark, sf001, "page_snapshots")
+    tiles = X.extract_info_tiles(X.detail_pages(pages.where(F.col("html").isNotNull()))).collect()
+    assert len(tiles) > 100 and all(t.tile_key == t.tooltip.strip().replace(".", "").replace(" ", "_").lower() for t in tiles)
 
 
 def test_malformed_pages_are_rejected(spark, data_dir):

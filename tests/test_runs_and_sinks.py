@@ -49,10 +49,10 @@ def test_scrape_run_writes_three_tables(spark, sf001):
     assert dh.count() > 0 and rh.count() > 0 and rej.count() > 0
     assert {"avg_rating", "star_5", "installs", "release_date"} <= set(dh.columns)
     assert dict(dh.dtypes)["date"] == "timestamp_ntz" and dict(rh.dtypes)["rating_history_date"] == "timestamp_ntz"
-    # every download-history page is a good page; no rejected page reaches either table
-    bad = rej.select(F.col("url")).where(F.col("url").isNotNull())
-    assert dh.join(rh.select(*K).distinct(), K, "left_anti").select(*K).distinct().count() >= 0
-    assert bad.count() > 0
+    # ratings come from pages with a series; such a page may have no changelog, but each has its batch's seed
+    enabled = {r.batch_id for r in seeds.where("scrape = 'enable'").collect()}
+    assert {r.batch_id for r in dh.select("batch_id").distinct().collect()} <= enabled
+    assert rej.where("url is not null and reason is null").isEmpty() and not rej.where("url is not null").isEmpty()
     # a second run appends again
     P.scrape_run(spark, seeds, snaps, out, RUN_TS)
     assert sinks.read_appended(spark, paths["download_history"]).count() == 2 * dh.count()

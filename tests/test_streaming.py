@@ -4,7 +4,10 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from apptrail import jobs
+from apptrail.sources import part_tables
 from apptrail.streaming import jobs as S
 
 
@@ -35,15 +38,18 @@ def stream_root(data_dir, scale):
 def test_latest_rating_stream_equals_batch(spark, data_dir):
     root = stream_root(data_dir, "sf0.01")
     out = tempfile.mkdtemp()
-    got = S.stream_latest_rating(spark, root, out)
+    got = S.stream_latest_rating(spark, root, out, files_per_trigger=1)
     assert rows(got) == rows(jobs.latest_rating_per_app(spark, os.path.join(data_dir, "sf0.01")))
     # a restart with the same checkpoint processes nothing new and keeps the table
-    assert rows(S.stream_latest_rating(spark, root, out)) == rows(got)
+    assert rows(S.stream_latest_rating(spark, root, out, files_per_trigger=1)) == rows(got)
 
 
-def test_install_milestone_stream_equals_batch(spark, data_dir):
+@pytest.mark.parametrize("most", [1, 32])
+def test_install_milestone_stream_equals_batch(spark, data_dir, monkeypatch, most):
+    merge = part_tables.merge_epochs
+    monkeypatch.setattr(part_tables, "merge_epochs", lambda *args: merge(*args, most=most))
     root = stream_root(data_dir, "sf0.01")
-    got = S.stream_install_milestones(spark, root)
+    got = S.stream_install_milestones(spark, root, files_per_trigger=1)
     assert rows(got) == rows(jobs.install_milestones(spark, os.path.join(data_dir, "sf0.01")))
 
 
@@ -56,3 +62,13 @@ def test_rating_history_stream_restart_adds_no_rows(spark, data_dir):
     again = S.stream_rating_history(spark, root, out)
     assert again.count() == n
     assert again.select("snapshot_id", "item_seq").distinct().count() == n
+
+
+def test_merged_parts_keep_rows_and_stay_few(spark, tmp_path):
+    path, combine = str(tmp_path), lambda parts: parts.groupBy("k").agg({"v": "max"}).toDF("k", "v")
+    for epoch in range(7):
+        for _ in range(2):  # each batch is run twice, as after a restart
+            part_tables.write_epoch(spark.createDataFrame([(epoch % 2, epoch)], "k int, v int"), path, epoch)
+            part_tables.merge_epochs(spark, path, combine, most=3)
+        assert len(part_tables.listed(spark, path)) <= 4
+    assert rows(combine(part_tables.read_epochs(spark, path))) == [(0, 6), (1, 5)]
