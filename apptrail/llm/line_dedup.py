@@ -93,19 +93,27 @@ def _place(side: str) -> Column:
 
 
 def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Pairs of lines that share a word and may be similar by their sizes, the word's positions and their sketches."""
+    """Pairs of lines that share a word and may be similar by their sizes, sketches and the words' positions.
+
+    `shared` counts the shared words among the first ones of both. If all of these
+    were joined, similar sets have at least `needed`: a set's first words leave out
+    so many of it that the others can't make up for missing ones.
+    """
     n, at, odd, other_n, other_at, other_odd = (F.col(f"{side}.{c}") for side in "ab" for c in ("n", "at", "odd"))
+    both = n + other_n
+    common = F.ceil(TENTHS * both / (10 + TENTHS))
     pairs = later.alias("a").join(earlier.alias("b"), "word").where(
         (10 * F.least(n, other_n) >= TENTHS * F.greatest(n, other_n))
-        & ((10 + TENTHS) * F.least(n - at, other_n - other_at) >= TENTHS * (n + other_n))
-        & ((10 + TENTHS) * F.bit_count(odd.bitwiseXOR(other_odd)) <= (10 - TENTHS) * (n + other_n))
+        & ((10 + TENTHS) * F.bit_count(odd.bitwiseXOR(other_odd)) <= (10 - TENTHS) * both)
         & (_place("b") < _place("a")))
-    return pairs.select(_place("a").alias("place"), _place("b").alias("earlier"))
+    fits = F.least(n - at, other_n - other_at) >= common
+    return pairs.groupBy(_place("a").alias("place"), _place("b").alias("earlier")).agg(
+        F.count("*").alias("shared"), F.max(common - F.ceil(TENTHS * F.greatest(n, other_n) / 10) + 1).alias("needed"), F.bool_or(fits).alias("fits")).where("fits")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The lines `place` of the pairs (place, earlier) whose Jaccard similarity is high enough."""
-    pairs = stored(pairs.distinct())
+    pairs = stored(pairs.select("place", "earlier"))
     ends = pairs.select("place").union(pairs.select("earlier")).distinct()
     wanted = stored(ends.groupBy("place.doc_id").agg(F.collect_list("place.line").alias("lines")))
     texts = docs.join(wanted, "doc_id").select("doc_id", "lines", F.split("text", "\n").alias("t"))
@@ -113,9 +121,17 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     held = texts.select("doc_id", F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("t", i).alias("t")))).alias("x"))
     sets = held.select(F.struct("doc_id", "x.line").alias("place"), F.array_distinct(F.array_remove(_words(F.col("x.t")), "")).alias("words"))
     sets = stored(sets.dropDuplicates(["place"]))
-    both = pairs.join(sets, "place").join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier")
-    common = F.size(F.array_intersect("words", "others"))
-    return stored(both.where(10 * common >= TENTHS * (F.size("words") + F.size("others") - common)).select("place").distinct())
+
+    def verified(some: DataFrame) -> DataFrame:
+        both = some.join(sets, "place").join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier")
+        common = F.size(F.array_intersect("words", "others"))
+        return both.where(10 * common >= TENTHS * (F.size("words") + F.size("others") - common)).select("place").distinct()
+
+    # One match is enough, so each line first meets only its earliest candidate; most pairs are settled by that.
+    first = pairs.groupBy("place").agg(F.min("earlier").alias("earlier"))
+    found = stored(verified(first))
+    rest = pairs.join(found, "place", "left_anti")
+    return stored(found.union(verified(rest)))
 
 
 def _without(entries: DataFrame, matched: DataFrame) -> DataFrame:
@@ -147,8 +163,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     entries = sets.where(10 * F.col("n") >= TENTHS * (F.col("n") + 1)).select("doc_id", "line", "n", "odd", F.posexplode("rare").alias("at", "word")).where("word is not null")
     common = stored(entries.groupBy("word").agg(F.count("*").alias("lines")).where(F.col("lines") > FEW).select("word"))
     few = entries.join(common, "word", "left_anti")
-    near = _similar(_candidates(few, few), docs)
     families = stored(entries.join(common, "word", "left_semi"))
+    pairs = stored(_candidates(few, few))
+    # Lines that have common words too may share more than was counted.
+    partly = families.select(F.struct("doc_id", "line").alias("place")).distinct()
+    near = _similar(pairs.where("shared >= needed").union(pairs.where("shared < needed").join(partly, "place", "left_semi")), docs)
     near = near.union(_similar_in_families(families, stored(_without(families, near)), docs)).distinct().select("place.*", F.lit(True).alias("near"))
     firsts = sets.select("print", "doc_id", "line").join(near, ["doc_id", "line"], "left")
     origin = firsts.select("print", F.struct("doc_id", "line").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))

@@ -23,7 +23,7 @@ def brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("few", [1, 1000])
+@pytest.mark.parametrize("few", [1, 6, 1000])
 def test_lines_equal_brute_force(spark, monkeypatch, few):
     monkeypatch.setattr(line_dedup, "FEW", few)
     rng = random.Random(9)
@@ -58,7 +58,7 @@ def test_work_on_a_template_grows_with_its_lines(spark, monkeypatch):
     compared, similar = {}, line_dedup._similar
 
     def counted(pairs, docs):
-        compared[n] = compared.get(n, 0) + pairs.distinct().count()
+        compared[n] = compared.get(n, 0) + pairs.count()
         return similar(pairs, docs)
 
     monkeypatch.setattr(line_dedup, "_similar", counted)
