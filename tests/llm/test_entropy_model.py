@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from apptrail.llm import entropy_model as em
@@ -37,3 +38,40 @@ def test_nothing_to_learn_from(spark):
     row = em.score_texts(docs, F.lit(False)).first()
     assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (True, 3, 0, 0, 0.0)
     assert em.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def invented_languages(rng, n):
+    """Texts made up for the test, each in one of two invented languages whose words share no syllables."""
+    syllables = [["ka", "to", "mi", "ru"], ["bel", "gor", "vun", "dax"]]
+    return [" ".join("".join(rng.choices(syllables[i % 2], k=rng.randrange(1, 6))) for _ in range(60)) for i in range(n)]
+
+
+def test_context_tells_words_apart_within_their_class(spark):
+    texts = invented_languages(random.Random(3), 400)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = em.score_texts(docs, F.col("doc_id") % 8 < 6, rounds=6).where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens) gain").first()
+    # Knowing the language would gain log10(2) for every token; a few thousand tokens teach over half of that.
+    assert got.gain > math.log10(2) / 2
+
+
+def test_chances_of_all_tokens_add_up_to_one(spark):
+    texts = invented_languages(random.Random(4), 200)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    model = em.fit_counts(em.token_counts(docs))
+    model.weights = em.train_round(docs, model)
+    counts = Counter(w for t in texts for w in tokens(t))
+    for context in ("kato", "belgor", "unseen"):
+        # Each text holds the context and one word that may follow; the last one ends after the context.
+        follow = [w for w in counts if w] + [""]
+        data = [f"{context} {w}".encode() for w in follow]
+        t = em.Tokens.of(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        second = np.flatnonzero(np.diff(t.text, prepend=-1)) + 1
+        chance = 10 ** model.rest(t)[second] * [counts[w or None] + 1 for w in follow]
+        # Every group keeps a little for tokens never seen.
+        assert 0.95 < chance.sum() < 1.0001
+
+
+def test_buckets_follow_the_distinct_tokens(spark):
+    counts = spark.range(40 * em.LEAST_BUCKETS).selectExpr("id * 7919 token", "1L n", "id % 500 kind")
+    assert len(em.fit_counts(counts).weights) == 2 * em.LEAST_BUCKETS
+    assert len(em.fit_counts(counts.limit(10)).weights) == em.LEAST_BUCKETS
