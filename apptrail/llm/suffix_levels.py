@@ -8,8 +8,8 @@ byte would hold eight times the text, and be sorted and merged again and again.
 
 Batches of documents are added one after the other. The sorted array of a new
 batch is merge-joined with each level of the index, which tells the beginnings
-that recur; then levels of equal size merge, so n batches leave at most log2 n
-levels and every suffix is rewritten log2 n times.
+that recur. Levels of equal size merge when the next batch comes, so n batches leave
+about log2 n levels and every suffix is rewritten at most log2 n times.
 
 For the recurring suffixes, all stretches of an anchor are first compared as one
 string. Where only some can match, each stretch is compared by itself.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -77,22 +78,26 @@ class SuffixLevels:
     def __init__(self):
         self.levels: list[tuple[int, DataFrame]] = []
 
+    def _merge(self) -> None:
+        """Merge the newest level with the one before it while both are of equal size."""
+        size, level = self.levels.pop()
+        merged = [level]
+        while self.levels and self.levels[-1][0] == size:
+            merged.append(self.levels.pop()[1])
+            size *= 2
+        if len(merged) > 1:
+            level = stored(reduce(DataFrame.unionByName, merged).distinct().sortWithinPartitions("seed"))
+        self.levels.append((size, level))
+
     def add(self, batch: DataFrame) -> DataFrame:
         """Add a batch (`seed`, `n`: how often it occurs there); returns the beginnings that now recur."""
+        if self.levels:
+            self._merge()
         recurring = batch.where("n > 1").select("seed")
         for _, level in self.levels:
             recurring = recurring.unionByName(batch.join(level, "seed", "leftsemi").select("seed"))
         recurring = stored(recurring)
-        size, merged = 1, [batch]
-        while self.levels and self.levels[-1][0] == size:
-            merged.append(self.levels.pop()[1])
-            size *= 2
-        level = merged[0].select("seed")
-        if len(merged) > 1:
-            for other in merged[1:]:
-                level = level.unionByName(other.select("seed"))
-            level = stored(level.distinct().sortWithinPartitions("seed"))
-        self.levels.append((size, level))
+        self.levels.append((1, batch.select("seed")))
         return recurring
 
 
@@ -122,7 +127,9 @@ def _stretch_rows(texts: DataFrame, length: int) -> DataFrame:
                 owner, alone = np.repeat(owner, n), np.repeat(alone, n)
                 at = places + offsets[owner]
                 prints = StringHashes(data).of(at, at + length).view(np.int64)
-                refs = part.column(part.schema.get_field_index("ref")).to_numpy()[owner]
+                # Only stretches of runs without an equal need their place; the others are just counted.
+                refs = np.where(alone, part.column(part.schema.get_field_index("ref")).to_numpy()[owner], 0)
+                places = np.where(alone, places, 0)
                 for i in range(0, len(prints), 200_000):
                     s = slice(i, i + 200_000)
                     yield pa.RecordBatch.from_arrays(
