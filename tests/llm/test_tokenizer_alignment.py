@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -79,3 +80,10 @@ def test_wide_groups_equal_narrow_ones(monkeypatch):
 
 def test_empty_table(spark):
     assert T.align_tokenizers(spark.createDataFrame([], "doc_id bigint, text string"), *FILES).count() == 0
+
+
+def test_more_slices_take_more_tasks_not_larger_ones(spark):
+    # Each text is a slice of its own.
+    docs = spark.range(60, numPartitions=60).selectExpr("id as doc_id", "concat('some words ', id) as text")
+    found = T.align_tokenizers(docs, *FILES).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 60 and max(r["count"] for r in found) <= 20
