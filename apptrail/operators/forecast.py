@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptrail.operators.loads import dedupe_rating_loads
+from apptrail.session import materialised
 
 FEATURES = ["delta", "versions", "installs"]
 
@@ -41,6 +42,8 @@ def weekly_features(loads: DataFrame, kept_changelog: DataFrame, horizon: int =
                F.count_if(F.col("installs").isNotNull()).alias("i")))
     r = r.withColumn("wk", F.floor(F.unix_micros(F.col("week").cast("timestamp")) / (7 * 86400 * 1_000_000)))
     ev = ev.withColumn("wk", F.floor(F.unix_micros(F.col("week").cast("timestamp")) / (7 * 86400 * 1_000_000)))
+    # Written once: the ratings of a week are read for itself, as a past and as a future one.
+    r = materialised(r, "weekly-ratings")
     # one row per app and week with either a rating or events; the event
     # counts of the last `horizon` weeks come from a range window over it
     grid = r.join(ev.select("app_name", "wk", "v", "i"), ["app_name", "wk"], "full")
@@ -89,7 +92,8 @@ def holdout_errors(feats: DataFrame, train_share: float = 0.8) -> dict:
 
 def forecast_rating_trend(loads: DataFrame, kept_changelog: DataFrame, horizon: int = 4) -> DataFrame:
     """Per app: its latest rated week and the rating forecast `horizon` weeks later."""
-    feats = weekly_features(loads, kept_changelog, horizon)
+    # Written once, as training reads the features several times.
+    feats = materialised(weekly_features(loads, kept_changelog, horizon), "weekly-features")
     model = fit(feats)
     latest = feats.groupBy("app_name").agg(F.max("wk").alias("wk")).join(feats, ["app_name", "wk"])
     return (predict(model, latest)

@@ -19,3 +19,8 @@ def test_one_forecast_per_rated_app(spark, sf001):
     apps = jobs.latest_rating_per_app(spark, sf001).select("app_name").distinct().count()
     assert f.count() == apps
     assert f.where("forecast_rating IS NULL OR forecast_week <= last_week").count() == 0
+
+
+def test_ratings_are_not_read_again_for_each_use(spark, sf001):
+    read = jobs.forecast_rating_trend(spark, sf001).inputFiles()
+    assert read and not any("rating_loads" in path or "changelog_entries" in path for path in read)
