@@ -11,14 +11,13 @@ Rows are produced item by item from a running state (date, rating, status):
 a string sets the date and clears rating and status, a number sets the rating
 (0 and false give NULL) and clears the status, an object sets the status from
 its `annotationText` ('' gives NULL), anything else clears all three. The state
-crosses point boundaries. The state is carried with `last(..., ignorenulls)`
-over a running window per payload, wrapping each value in a struct so that a
-reset to NULL is carried too.
+crosses point boundaries. It is carried within the array of a payload's items,
+before these become rows, so no row has to be sorted or sent anywhere for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions import columns as C
@@ -122,24 +121,20 @@ def with_rejection(df: DataFrame, parse_dates: bool = True) -> DataFrame:
                         .otherwise(rejection_reason(F.col("items"), parse_dates)))
 
 
-def carry_forward(items: DataFrame, keys: list[str]) -> DataFrame:
-    """Running (date, rating, status) per payload row from exploded items.
+def _carried(items: Column, sets, value) -> Column:
+    """For each item, the value of the last one up to it that sets one; the first item has to."""
+    at = F.filter(F.transform(items, lambda x, i: F.when(sets(x), F.struct(i.alias("i"), value(x).alias("v")))), lambda x: x.isNotNull())
+    following = F.concat(F.transform(F.slice(at, F.lit(2), F.size(at)), lambda x: x["i"]), F.array(F.size(items)))
+    return F.flatten(F.zip_with(at, following, lambda x, end: F.array_repeat(x["v"], end - x["i"])))
 
-    `items` holds keys, `row_id`, `item_seq`, `kind`, `text_value`,
-    `num_value`, `annotation`; one window partition per payload row.
-    """
-    w = (Window.partitionBy(*keys, "row_id").orderBy("item_seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    kind = F.col("kind")
-    date_set = F.when(kind.isin("str", "other"), F.struct(F.when(kind == "str", F.col("text_value")).alias("v")))
-    rating_set = F.when(kind != "obj", F.struct(
-        F.when(kind == "num", F.nullif(F.col("num_value"), F.lit(0.0))).alias("v")))
-    return items.select(
-        *keys, "row_id", "point_seq", "item_seq",
-        F.last(date_set, ignorenulls=True).over(w)["v"].alias("date"),
-        F.last(rating_set, ignorenulls=True).over(w)["v"].alias("rating"),
-        F.when(kind == "obj", F.nullif(F.col("annotation"), F.lit(""))).alias("status"),
-    )
+
+def carry_forward(items: Column) -> Column:
+    """Running (point_seq, date, rating, status) of the items of a loadable series."""
+    dates = _carried(items, lambda x: x["kind"].isin("str", "other"), lambda x: F.when(x["kind"] == "str", x["text_value"]))
+    ratings = _carried(items, lambda x: x["kind"] != "obj", lambda x: F.when(x["kind"] == "num", F.nullif(x["num_value"], F.lit(0.0))))
+    own = F.transform(items, lambda x: F.struct(
+        x["point_seq"].alias("point_seq"), F.when(x["kind"] == "obj", F.nullif(x["annotation"], F.lit(""))).alias("status")))
+    return F.arrays_zip(own.alias("own"), dates.alias("date"), ratings.alias("rating"))
 
 
 def checked_series(df: DataFrame, keys: list[str], parse_dates: bool = True) -> DataFrame:
@@ -147,20 +142,16 @@ def checked_series(df: DataFrame, keys: list[str], parse_dates: bool = True) ->
 
     Jobs that need both the rows and the rejected payloads write this table once.
     """
-    # Copies of one payload share the window partition; they carry the same
-    # values item for item, so interleaving them does not change any row.
-    return with_rejection(df, parse_dates).select(
-        *keys, F.xxhash64("payload").alias("row_id"), "reason", "items")
+    return with_rejection(df, parse_dates).select(*keys, "reason", "items")
 
 
 def carried_rows(checked: DataFrame, keys: list[str]) -> DataFrame:
     """Carried-forward rows of every loadable payload (raw date text kept)."""
     # Rejected payloads explode to nothing. From a filter, or a plain column here,
     # Spark would derive a filter with copies of the whole decode in it.
-    items = F.when(F.col("reason").isNull(), F.col("items"))
-    ex = (checked.select(*keys, "row_id", F.posexplode(items).alias("item_seq", "it"))
-          .select(*keys, "row_id", "item_seq", "it.*"))
-    return carry_forward(ex, keys)
+    rows = F.when(F.col("reason").isNull(), carry_forward(F.col("items")))
+    return (checked.select(*keys, F.posexplode(rows).alias("item_seq", "r"))
+            .select(*keys, "r.own.point_seq", "item_seq", "r.date", "r.rating", "r.own.status"))
 
 
 def carry_forward_series(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -61,8 +61,7 @@ def rating_rows_of_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rating rows, rejected pages) of a batch of app-page snapshots."""
     checked = page_reason(parse_details(pages.where(is_detail_page())))
     # Written once, so that the pages of a batch are parsed once.
-    checked = materialised(checked.select(
-        *RATING_KEYS, F.xxhash64("payload").alias("row_id"), "reason", "items"), "parsed-pages")
+    checked = materialised(checked.select(*RATING_KEYS, "reason", "items"), "parsed-pages")
     rows = R.carried_rows(checked, RATING_KEYS).select(
         "snapshot_id", "app_name", "item_seq",
         F.col("date").alias("rating_history_date_text"), F.col("rating").alias("rating_moving_avg"),

@@ -114,3 +114,13 @@ def test_payloads_are_decoded_once(spark, sf0001, capsys):
         frame.explain("simple")
         plan = capsys.readouterr().out
         assert plan.count("from_json") == 1, plan
+
+
+def test_state_is_carried_without_moving_rows(spark):
+    # A payload made up for the test.
+    payloads = spark.createDataFrame([(1, "a", 0, "[{values:[['2020-01-01',4.5,{annotationText:'x'}],[4.6]]}]")],
+                                     "batch_id long, app_name string, link_seq int, payload string")
+    rows = R.rating_history(payloads, ["batch_id", "app_name", "link_seq"], "2020-11-01 00:00:00")
+    assert [r.rating_moving_avg for r in rows.collect()] == [None, 4.5, 4.5, 4.6]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan and plan.count("from_json") <= 1, plan
