@@ -7,8 +7,6 @@ the calendar, or they get their position from `balanced_row_number`.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,20 +106,16 @@ def rating_level_shifts(loads: DataFrame, penalty: float = 0.1) -> DataFrame:
     value = F.when(F.abs("rating_moving_avg") < float("inf"), F.col("rating_moving_avg"))
     daily = (dedupe_rating_loads(loads).groupBy("app_name", "rating_history_date").agg(F.max(value).alias("rating"))
              .where(F.col("rating_history_date").isNotNull() & F.col("rating").isNotNull()))
-    cut = level_cuts.best_cuts
-
-    def levels(points: pd.DataFrame) -> pd.DataFrame:
-        points = points.sort_values("rating_history_date")
-        dates, ratings = points["rating_history_date"].to_numpy(), points["rating"].to_numpy()
-        starts = cut(ratings, penalty)
-        ends = np.append(starts[1:], len(ratings))
-        means = np.array([ratings[a:b].mean() for a, b in zip(starts, ends)])
-        return pd.DataFrame({"app_name": points["app_name"].iloc[0], "from_date": dates[starts], "to_date": dates[ends - 1],
-                             "points": ends - starts, "mean_rating": means, "shift": np.append(np.nan, np.diff(means))})
-
-    found = daily.groupBy("app_name").applyInPandas(levels, "app_name string, from_date timestamp_ntz, to_date timestamp_ntz, "
-                                                            "points bigint, mean_rating double, shift double")
-    return found.withColumn("shift", F.when(~F.isnan("shift"), F.col("shift")))
+    # An app has one point for each date, so its series is an array; a task cuts many of them at a time.
+    points = daily.groupBy("app_name").agg(F.array_sort(F.collect_list(F.struct("rating_history_date", "rating"))).alias("p"))
+    cut = level_cuts.cut_batches
+    found = points.select("app_name", F.col("p.rating_history_date").alias("dates"), F.col("p.rating").alias("ratings")).mapInArrow(
+        lambda batches: cut(batches, penalty), "app_name string, dates array<timestamp_ntz>, starts array<int>, means array<double>")
+    end = F.coalesce(F.get("starts", F.col("i") + 1), F.size("dates"))
+    return found.select("*", F.posexplode("starts").alias("i", "start")).select(
+        "app_name", F.get("dates", F.col("start")).alias("from_date"), F.get("dates", end - 1).alias("to_date"),
+        (end - F.col("start")).cast("bigint").alias("points"), F.get("means", F.col("i")).alias("mean_rating"),
+        (F.get("means", F.col("i")) - F.get("means", F.col("i") - 1)).alias("shift"))
 
 
 def store_absences(kept: DataFrame, removed: str = "Removed from the store", back: str = "Back in the store") -> DataFrame:

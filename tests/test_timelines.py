@@ -57,6 +57,15 @@ def test_level_shift_is_found(spark):
     assert abs(rows[1]["shift"] - 0.9967) < 1e-3
 
 
+def test_many_apps_are_cut_at_a_time(spark):
+    loads = [(f"app{i}", DAY + dt.timedelta(j), 3.0 + (j > i % 4), None, DAY) for i in range(40) for j in range(5)]
+    shifts = timelines.rating_level_shifts(spark.createDataFrame(loads, SCHEMAS["rating_loads"]))
+    assert {(r.app_name, r.points, r["shift"]) for r in shifts.collect()} == {
+        x for i in range(40) for x in ((f"app{i}", i % 4 + 1, None), (f"app{i}", 4 - i % 4, 1.0))}
+    # A data frame for each app takes far longer than cutting its few points.
+    assert "FlatMapGroups" not in shifts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_absences_follow_the_order_of_events(spark):
     rng, rows, want = random.Random(5), [], set()
     for app in map(str, range(30)):
