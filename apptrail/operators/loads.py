@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptrail.functions import columns as C
+from apptrail.operators.partitioning import in_small_tasks
 from apptrail.session import materialised
 
 COLS = ["app_name", "rating_history_date", "rating_moving_avg", "rating_status", "inserted_at"]
@@ -21,8 +22,9 @@ COLS = ["app_name", "rating_history_date", "rating_moving_avg", "rating_status",
 
 def dedupe_rating_loads(loads: DataFrame) -> DataFrame:
     latest = loads.groupBy("app_name").agg(F.max("inserted_at").alias("inserted_at"))
-    return (loads.select(*COLS).join(latest, ["app_name", "inserted_at"], "left_semi")
-            .select(*COLS).distinct())
+    rows = in_small_tasks(loads.select(*COLS), "app_name", "inserted_at")
+    # Not a semi join: Spark would move that to before the rows are dealt out.
+    return rows.join(latest, ["app_name", "inserted_at"]).select(*COLS).distinct()
 
 
 def _valid(d: DataFrame) -> DataFrame:

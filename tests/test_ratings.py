@@ -3,8 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from apptrail.operators import partitioning
 from apptrail.operators import ratings as R
+from apptrail.operators.loads import dedupe_rating_loads
 from apptrail.sources.tables import SCHEMAS
 
 K = ["batch_id", "app_name", "link_seq"]
@@ -124,3 +127,13 @@ def test_state_is_carried_without_moving_rows(spark):
     assert [r.rating_moving_avg for r in rows.collect()] == [None, 4.5, 4.5, 4.6]
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Sort" not in plan and plan.count("from_json") <= 1, plan
+
+
+def test_more_loads_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10_000, raising=False)
+    # Rows made up for the test compress to almost nothing.
+    loads = spark.range(200_000).selectExpr(
+        "concat('app', id % 5000) as app_name", "timestamp_ntz'2020-01-01' + make_interval(0, 0, 0, int(id / 5000)) as rating_history_date",
+        "4.0D as rating_moving_avg", "string(null) as rating_status", "timestamp_ntz'2021-01-01' + make_interval(0, 0, 0, int(id % 5000 % 7)) as inserted_at")
+    found = dedupe_rating_loads(loads).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 200_000 and max(r["count"] for r in found) <= 20_000
