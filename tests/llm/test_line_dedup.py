@@ -69,3 +69,19 @@ def test_work_on_a_template_grows_with_its_lines(spark, monkeypatch):
         docs = spark.createDataFrame([(i, "\n".join(line() for _ in range(20))) for i in range(n // 20)], "doc_id bigint, text string")
         assert without_repeated_lines(docs).selectExpr("sum(n_removed)").first()[0] > n * 0.8
     assert compared[2000] < 3 * compared[1000] and compared[2000] < 40 * 2000
+
+
+def test_near_copies_are_not_all_paired(spark, monkeypatch):
+    pairs, candidates = [], line_dedup._candidates
+
+    def counted(later, earlier):
+        found = candidates(later, earlier)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    # Lines made up for the test: one with many near copies, each of which differs in its last word.
+    rows = [(i, " ".join([f"w{k}" for k in range(30)] + [f"x{i % 200}y"])) for i in range(400)]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert got.selectExpr("sum(n_removed)").first()[0] == 399
+    assert sum(pairs) < 400
